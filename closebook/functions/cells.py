@@ -80,7 +80,7 @@ def to_day(cell: Column) -> Column:
     """
     kind, text = _kind(cell), _text(cell)
     head = F.substring(text, 1, 10)
-    parsed = F.coalesce(F.try_to_date(head, F.lit("yyyy-M-d")), F.try_to_date(head, F.lit("M/d/yyyy")))
+    parsed = F.coalesce(F.try_to_date(head, "yyyy-M-d"), F.try_to_date(head, "M/d/yyyy"))
     return F.when(kind.isin("number", "boolean"), F.lit(None).cast("date")).otherwise(parsed)
 
 

@@ -32,7 +32,7 @@ _TYPES = {
     "is_closed_won": "boolean", "is_closed_pending": "boolean",
     "fx_rate": RATE_TYPE, "native_currency": "string",
     **{c: AMOUNT_TYPE for c in _AMOUNTS},
-    "data_source": "string", "file": "string", "upload_id": "bigint",
+    "data_source": "string", "file": "string", "upload_id": "bigint", "row_no": "int",
 }
 
 
