@@ -97,7 +97,8 @@ def with_fx(deals: DataFrame, fx_rates: DataFrame) -> DataFrame:
         (F.col("currency") == F.col("rate_currency")) & (F.col("rate_month") == F.col("rate_start")),
         "left",
     )
-    return joined.drop("rate_currency", "rate_start").withColumns({
+    return joined.withColumn("rate_matched", F.col("rate_start").isNotNull()).drop(
+        "rate_currency", "rate_start").withColumns({
         "fx_rate": money.reported_rate(F.col("rate")),
         "fx_divisor": money.divisor(F.col("rate")),
     })
