@@ -4,8 +4,9 @@ Input is one row per workbook row, ``(file, upload_id, sheet, row_no, cells)``,
 ``cells`` is ``array<struct<kind, text>>`` in column order. Row 1 of the data sheet holds
 the headers, so each file's header texts are resolved to positions once (one small row
 per file) and every data row reads its 49 fields with ``get(cells, position)``. All
-coercion is native column expressions; the per-file position table joins by broadcast
-when its checked size allows, else by a shuffle on ``file``.
+coercion is native column expressions. The per-file position table grows with the
+number of uploaded files, so it carries no broadcast hint: AQE measures it at runtime
+and broadcasts it when it is small, else joins by a shuffle on ``file``.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from closebook.config import (
 )
 from closebook.functions import cells as C
 from closebook.schemas import FLASH_COLUMNS, conform
-from closebook.session import bounded_broadcast
-
-MAX_BROADCAST_FILES = 200_000
 
 
 def header_positions(sheet_rows: DataFrame, sheets: tuple[str, ...], header_row: int = 1) -> DataFrame:
@@ -84,7 +82,6 @@ def bound_rows(sheet_rows: DataFrame, catalog: DataFrame, cfg: FlashConfig = Fla
     files = catalog.where(F.col("status").isin(list(statuses))).select(
         "file", F.col("data_sheet").alias("sheet"), "positions",
     )
-    files = bounded_broadcast(files, MAX_BROADCAST_FILES)
     rows = sheet_rows.where(F.col("row_no") >= cfg.first_data_row).select(
         "file", "upload_id", "sheet", "row_no", "cells",
     )
@@ -100,22 +97,29 @@ def coerce_fields(bound: DataFrame) -> DataFrame:
     """Typed field values of bound rows, before any stage or cutoff filter.
 
     Text: stripped, with empty, zero and false cells as null; tier and channel labels are
-    normalised. Dates: ``to_day``. Amounts: ``to_amount`` (unreadable gives 0). Adds
-    ``is_blank`` for rows whose every cell is empty, ``""``, a numeric zero or false.
+    normalised. Dates: ``to_day``. Amounts: ``to_amount`` (unreadable gives 0).
     """
     text = {f: C.clean_text(F.col(f"c_{f}")) for f in TEXT_FIELDS}
     text["tier"] = C.normalize_tier(text["tier"])
     text["fulfillment_channel"] = C.clean_channel(text["fulfillment_channel"])
     dates = {f: C.to_day(F.col(f"c_{f}")) for f in DATE_FIELDS}
     amounts = {f: C.to_amount(F.col(f"c_{f}")) for f in AMOUNT_FIELDS}
-    blank = ~F.exists(F.col("cells"), C.is_truthy)
     return bound.select(
         "file", "upload_id", "sheet", "row_no",
-        blank.alias("is_blank"),
         *[c.alias(n) for n, c in {**text, **dates, **amounts}.items()],
     )
 
 
+def is_blank_row(cells: Column) -> Column:
+    """A row whose every cell is empty, ``""``, a numeric zero or false.
+
+    A row with a closed stage label always has a truthy stage cell, so the deal filter
+    never needs this (a higher-order function, evaluated outside generated code); it
+    serves reports that list blank rows.
+    """
+    return ~F.exists(cells, C.is_truthy)
+
+
 def _date(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, str) else value.isoformat()).cast("date")
 
@@ -123,13 +127,12 @@ def _date(value: dt.date | str) -> Column:
 def deal_rows(coerced: DataFrame, cutoff: dt.date | str) -> DataFrame:
     """Closed deals of the sheets, in the flash bookings shape.
 
-    Keeps non-blank rows whose stripped stage is exactly a won or pending label (case
-    counts) and whose month-end date is known and on or before ``cutoff``. Repeated
-    rows stay. ``period`` is the first day of the ``eom`` month.
+    Keeps rows whose stripped stage is exactly a won or pending label (case counts) and
+    whose month-end date is known and on or before ``cutoff``; such a row is never blank.
+    Repeated rows stay. ``period`` is the first day of the ``eom`` month.
     """
     kept = coerced.where(
-        ~F.col("is_blank")
-        & F.col("stage").isin(list(WON_STAGES + PENDING_STAGES))
+        F.col("stage").isin(list(WON_STAGES + PENDING_STAGES))
         & F.col("eom").isNotNull()
         & (F.col("eom") <= _date(cutoff))
     )

@@ -22,11 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from closebook.schemas import FLASH_COLUMNS, MERGED_COLUMNS, conform
-from closebook.session import bounded_broadcast
 
 LOCK_COLUMNS = ["period", "source", "upload_id"]
-# A lock table has one row per month; this bound covers centuries of months.
-MAX_LOCK_ROWS = 100_000
 
 
 def period_locks(deals: DataFrame) -> DataFrame:
@@ -48,14 +45,18 @@ def update_locks(locks: DataFrame | None, deals: DataFrame) -> DataFrame:
 
 
 def locked_rows(flash: DataFrame, locks: DataFrame) -> DataFrame:
-    """Workbook rows of each locked month from its winning upload (all files, repeats kept)."""
-    keys = bounded_broadcast(locks.select("period", "upload_id"), MAX_LOCK_ROWS)
+    """Workbook rows of each locked month from its winning upload (all files, repeats kept).
+
+    The lock table has exactly one row per month, so its size is bounded by the length of
+    the history (hundreds of rows for decades) whatever the data volume: always broadcast.
+    """
+    keys = F.broadcast(locks.select("period", "upload_id"))
     return flash.join(keys, ["period", "upload_id"], "left_semi")
 
 
 def merge_bookings(flash: DataFrame, live: DataFrame, locks: DataFrame) -> DataFrame:
     """Unified bookings: locked months wholly from their upload, other months from live."""
-    lock_months = bounded_broadcast(locks.select("period"), MAX_LOCK_ROWS)
+    lock_months = F.broadcast(locks.select("period"))
     from_flash = conform(locked_rows(flash, locks), MERGED_COLUMNS)
     from_live = conform(live.join(lock_months, "period", "left_anti"), MERGED_COLUMNS)
     return from_flash.unionByName(from_live)
