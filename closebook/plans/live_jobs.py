@@ -119,3 +119,25 @@ LIVE_BOOKINGS_HISTORY_SQL = _duck_live_select("2023-01-01", "2026-06-30", "2026-
 FIRST_PERIOD_VALUES_SQL = """
 SELECT opp_id, max(nacv) AS nacv, max(uplift) AS uplift
 FROM opportunity_periods WHERE period_number = 1 GROUP BY opp_id"""
+
+FX_CONVERSION_SQL = f"""
+WITH o AS (SELECT opp_id, currency, close_date, CAST({' + '.join(f'coalesce({c}, 0)' for c in live.NATIVE_AMOUNTS)}
+                  AS DECIMAL(20,2)) AS total_native FROM opportunities),
+d AS (SELECT o.*, CAST(date_trunc('month', o.close_date) AS DATE) AS rate_month, r.rate,
+             CAST(coalesce(nullif(r.rate, 0), 1) * 1000000 AS HUGEINT) AS rm
+      FROM o LEFT JOIN fx_rates r ON r.currency = o.currency AND r.start_date IS NOT NULL
+           AND r.start_date = date_trunc('month', o.close_date))
+SELECT opp_id, currency AS native_currency, rate_month, CAST(coalesce(rate, 1) AS DECIMAL(12,6)) AS fx_rate,
+  total_native,
+  CAST(CAST(sign(CAST(total_native * 100 AS HUGEINT)) * ((2 * abs(CAST(total_native * 100 AS HUGEINT)) * 1000000 + rm)
+       // (2 * rm)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS total_acv_usd
+FROM d"""
+
+ORPHAN_DEALS_SQL = """
+SELECT o.opp_id, o.account_id, o.close_date, o.stage,
+  CASE WHEN o.account_id IS NULL THEN 'no_account_id' ELSE 'unknown_account' END AS reason
+FROM opportunities o
+WHERE upper(rtrim(o.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON', 'STAGE 4 - CLOSED PENDING', '6 - CLOSED/PENDING')
+  AND o.close_date BETWEEN DATE '2023-01-01' AND DATE '2026-06-30'
+  AND o.close_date <= DATE '2026-08-31' AND o.is_deleted = false
+  AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = o.account_id)"""

@@ -178,3 +178,102 @@ def arr_sales_efficiency(spark, tables_dir):
     return out.withColumn("efficiency", F.when(F.col("prior_sm_expense") != 0,
                                                F.col("net_new_arr").cast("double")
                                                / F.col("prior_sm_expense").cast("double")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some of the jobs above return; tests compare them.
+# ---------------------------------------------------------------------------
+
+_CUSTOMER_ARR = """
+  cd AS (SELECT ucid, balance_date, greatest(sum(arr), 0) AS c FROM arr_balances GROUP BY ALL),
+  dates AS (SELECT DISTINCT balance_date FROM arr_balances)"""
+
+ARR_BRIDGE_SQL = f"""
+WITH {_CUSTOMER_ARR},
+  pairs AS (SELECT balance_date AS d, lag(balance_date) OVER (ORDER BY balance_date) AS p FROM dates),
+  keys AS (SELECT pairs.d, cd.ucid FROM pairs JOIN cd ON cd.balance_date IN (pairs.d, pairs.p) WHERE pairs.p IS NOT NULL
+           GROUP BY ALL),
+  v AS (SELECT k.d, k.ucid, coalesce(cur.c, 0) AS cur, coalesce(pr.c, 0) AS prior
+        FROM keys k JOIN pairs USING (d)
+        LEFT JOIN cd cur ON cur.ucid = k.ucid AND cur.balance_date = k.d
+        LEFT JOIN cd pr ON pr.ucid = k.ucid AND pr.balance_date = pairs.p)
+SELECT d AS balance_date,
+  CAST(sum(prior) AS DECIMAL(28,2)) AS opening_arr,
+  CAST(coalesce(sum(cur) FILTER (WHERE prior = 0 AND cur > 0), 0) AS DECIMAL(28,2)) AS new_arr,
+  CAST(coalesce(sum(cur - prior) FILTER (WHERE prior > 0 AND cur > prior), 0) AS DECIMAL(28,2)) AS expansion_arr,
+  CAST(coalesce(sum(prior - cur) FILTER (WHERE cur > 0 AND cur < prior), 0) AS DECIMAL(28,2)) AS contraction_arr,
+  CAST(coalesce(sum(prior) FILTER (WHERE prior > 0 AND cur = 0), 0) AS DECIMAL(28,2)) AS churned_arr,
+  CAST(sum(cur) AS DECIMAL(28,2)) AS closing_arr
+FROM v GROUP BY d"""
+
+NET_REVENUE_RETENTION_SQL = f"""
+WITH {_CUSTOMER_ARR},
+  pairs AS (SELECT a.balance_date AS d, b.balance_date AS p FROM dates a
+            JOIN dates b ON b.balance_date = last_day(a.balance_date - INTERVAL 12 MONTH)),
+  v AS (SELECT pairs.d, pr.ucid, pr.c AS prior, coalesce(cur.c, 0) AS cur FROM pairs
+        JOIN cd pr ON pr.balance_date = pairs.p AND pr.c > 0
+        LEFT JOIN cd cur ON cur.ucid = pr.ucid AND cur.balance_date = pairs.d)
+SELECT d AS balance_date, count(*) AS cohort_customers,
+  CAST(sum(prior) AS DECIMAL(28,2)) AS prior_arr, CAST(sum(cur) AS DECIMAL(28,2)) AS current_arr,
+  CAST(sum(cur) AS DOUBLE) / CAST(sum(prior) AS DOUBLE) AS nrr,
+  CAST(sum(least(cur, prior)) AS DOUBLE) / CAST(sum(prior) AS DOUBLE) AS grr
+FROM v GROUP BY d"""
+
+ARR_SUMMARY_SQL = f"""
+WITH {_CUSTOMER_ARR},
+  t AS (SELECT balance_date, CAST(sum(arr) AS DECIMAL(28,2)) AS total_arr FROM arr_balances GROUP BY ALL),
+  p AS (SELECT balance_date, count(*) FILTER (WHERE c > 0) AS customers FROM cd GROUP BY ALL)
+SELECT balance_date, total_arr, customers,
+  CAST(total_arr - lag(total_arr) OVER (ORDER BY balance_date) AS DECIMAL(29,2)) AS arr_change
+FROM t JOIN p USING (balance_date)"""
+
+ACTIVE_HEADCOUNT_SQL = """
+WITH m AS (SELECT last_day(CAST(x AS DATE)) AS month_end
+           FROM generate_series(DATE '2023-01-01', DATE '2026-05-01', INTERVAL 1 MONTH) g(x))
+SELECT m.month_end, count(DISTINCT e.employee_id) AS headcount
+FROM m LEFT JOIN employees e ON e.hire_date IS NOT NULL AND e.hire_date <= m.month_end
+  AND (e.termination_date IS NULL OR e.termination_date > m.month_end)
+GROUP BY m.month_end"""
+
+DEPARTMENT_ROLLUP_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT d.department_id, d.function_group,
+         CASE WHEN p.department_id IS NOT NULL THEN d.parent_id END AS parent
+  FROM departments d LEFT JOIN departments p ON p.department_id = d.parent_id),
+walk AS (
+  SELECT department_id, department_id AS anc, 0 AS steps FROM nodes
+  UNION ALL
+  SELECT w.department_id, n.parent, w.steps + 1 FROM walk w JOIN nodes n ON n.department_id = w.anc
+  WHERE n.parent IS NOT NULL),
+named AS (SELECT w.*, n.function_group AS g FROM walk w JOIN nodes n ON n.department_id = w.anc)
+SELECT department_id, arg_max(anc, steps) AS root_id, CAST(max(steps) AS INTEGER) AS depth,
+       arg_min(g, steps) FILTER (WHERE g IS NOT NULL) AS effective_function_group
+FROM named GROUP BY department_id"""
+
+SM_EXPENSE_SQL = f"""
+WITH RECURSIVE nodes AS (
+  SELECT d.department_id, d.function_group,
+         CASE WHEN p.department_id IS NOT NULL THEN d.parent_id END AS parent
+  FROM departments d LEFT JOIN departments p ON p.department_id = d.parent_id),
+walk AS (
+  SELECT department_id, department_id AS anc, 0 AS steps FROM nodes
+  UNION ALL
+  SELECT w.department_id, n.parent, w.steps + 1 FROM walk w JOIN nodes n ON n.department_id = w.anc
+  WHERE n.parent IS NOT NULL),
+fg AS (SELECT w.department_id, arg_min(n.function_group, w.steps) FILTER (WHERE n.function_group IS NOT NULL) AS g
+       FROM walk w JOIN nodes n ON n.department_id = w.anc GROUP BY w.department_id),
+lines AS (SELECT DISTINCT ON (line_id) * FROM ledger_lines WHERE is_posting = true)
+SELECT l.posting_period AS period,
+  CAST(coalesce(sum(l.amount) FILTER (WHERE fg.g = 'Sales'), 0) AS DECIMAL(28,2)) AS sales_expense,
+  CAST(coalesce(sum(l.amount) FILTER (WHERE fg.g = 'Marketing'), 0) AS DECIMAL(28,2)) AS marketing_expense,
+  CAST(coalesce(sum(l.amount) FILTER (WHERE fg.g IN ('Sales', 'Marketing')), 0) AS DECIMAL(29,2)) AS sm_expense
+FROM lines l LEFT JOIN fg ON fg.department_id = l.department_id
+GROUP BY l.posting_period"""
+
+LATE_LEDGER_POSTINGS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM ledger_lines WHERE is_posting = true)
+SELECT posting_period AS period,
+  count(*) FILTER (WHERE posting_period > date_trunc('month', posting_date)) AS late_lines,
+  CAST(sum(amount) FILTER (WHERE posting_period > date_trunc('month', posting_date)) AS DECIMAL(28,2)) AS late_amount,
+  count(*) FILTER (WHERE posting_period > date_trunc('month', posting_date)) / count(*) AS late_share
+FROM lines GROUP BY posting_period HAVING late_lines > 0"""
