@@ -1,8 +1,9 @@
 """The live build: closed deals for a date range from the CRM tables, in US dollars.
 
 Plan shape: the deal filters run first and reach the Parquet scan (close-date range,
-deletion flag); first-period values are aggregated before they are joined (partial
-aggregation map-side, one shuffle on ``opp_id``); accounts join by shuffle or
+deletion flag); first-period rows are narrowed to the kept deals by a semi-join and
+aggregated before they are joined (partial aggregation map-side, one shuffle on
+``opp_id``); accounts join by shuffle or
 broadcast as AQE decides; the small, fixed-size rate table is broadcast after a size
 check. No Python runs per row.
 """
@@ -122,7 +123,10 @@ def live_bookings(opportunities: DataFrame, accounts: DataFrame, period_values:
     Unordered; see :func:`order_deals`. Each matched rate row gives one output row.
     """
     deals = kept_deals(opportunities, accounts, start, end, as_of, cfg)
-    deals = deals.join(first_period_values(period_values), "opp_id", "left")
+    # Only the kept deals' period rows are aggregated: a one-month build never
+    # aggregates the whole contract-period history.
+    relevant = period_values.join(deals.select("opp_id"), "opp_id", "left_semi")
+    deals = deals.join(first_period_values(relevant), "opp_id", "left")
     deals = with_fx(deals, fx_rates)
     div = F.col("fx_divisor")
     won, pending = classify.stage_flags(F.col("stage"), cfg)
