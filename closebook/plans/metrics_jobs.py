@@ -277,3 +277,23 @@ SELECT posting_period AS period,
   CAST(sum(amount) FILTER (WHERE posting_period > date_trunc('month', posting_date)) AS DECIMAL(28,2)) AS late_amount,
   count(*) FILTER (WHERE posting_period > date_trunc('month', posting_date)) / count(*) AS late_share
 FROM lines GROUP BY posting_period HAVING late_lines > 0"""
+
+ARR_BY_GEO_PRODUCT_SQL = """
+SELECT balance_date, geo, product_family, CAST(sum(arr) AS DECIMAL(28,2)) AS arr, count(DISTINCT ucid) AS customers
+FROM arr_balances GROUP BY ALL"""
+
+LATEST_ARR_SNAPSHOT_SQL = """
+SELECT * FROM arr_balances
+WHERE balance_date = (SELECT max(balance_date) FROM arr_balances WHERE balance_date <= DATE '2026-06-15')"""
+
+LEDGER_DUPLICATE_LINES_SQL = """
+SELECT line_id, count(*) AS copies,
+  count(DISTINCT {'a': transaction_id, 'b': line_no, 'c': posting_date, 'd': posting_period, 'e': department_id,
+                  'f': gl_account, 'g': amount, 'h': memo, 'i': is_posting, 'j': created_at}) = 1 AS identical
+FROM ledger_lines GROUP BY line_id HAVING count(*) > 1"""
+
+TOP_CUSTOMERS_BY_ARR_SQL = """
+WITH d AS (SELECT max(balance_date) AS d FROM arr_balances WHERE balance_date <= DATE '2026-06-15'),
+a AS (SELECT ucid, CAST(sum(arr) AS DECIMAL(28,2)) AS arr FROM arr_balances, d WHERE balance_date = d.d GROUP BY ucid)
+SELECT CAST(row_number() OVER (ORDER BY arr DESC, ucid ASC) AS INTEGER) AS rank, ucid, arr
+FROM a ORDER BY arr DESC, ucid ASC LIMIT 25"""

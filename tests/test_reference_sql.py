@@ -20,6 +20,10 @@ CASES = [
     ("department_rollup", metrics_jobs.department_rollup, metrics_jobs.DEPARTMENT_ROLLUP_SQL),
     ("sm_expense", metrics_jobs.sm_expense, metrics_jobs.SM_EXPENSE_SQL),
     ("late_ledger_postings", metrics_jobs.late_ledger_postings, metrics_jobs.LATE_LEDGER_POSTINGS_SQL),
+    ("arr_by_geo_product", metrics_jobs.arr_by_geo_product, metrics_jobs.ARR_BY_GEO_PRODUCT_SQL),
+    ("latest_arr_snapshot", metrics_jobs.latest_arr_snapshot, metrics_jobs.LATEST_ARR_SNAPSHOT_SQL),
+    ("ledger_duplicate_lines", metrics_jobs.ledger_duplicate_lines, metrics_jobs.LEDGER_DUPLICATE_LINES_SQL),
+    ("top_customers_by_arr", metrics_jobs.top_customers_by_arr, metrics_jobs.TOP_CUSTOMERS_BY_ARR_SQL),
 ]
 
 
