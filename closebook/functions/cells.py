@@ -1,6 +1,8 @@
 """Coercion of decoded workbook cells (``struct<kind, text>``) into typed values.
 
-All rules are native column expressions, so cleaning stays inside whole-stage codegen.
+All rules are native Spark SQL expressions, so cleaning stays inside whole-stage
+codegen. Each rule is written once as SQL text over a cell expression (``*_sql``) and
+exposed as a Column; building the 49 field expressions as text keeps planning cheap.
 A cell is null when the workbook cell was empty. ``kind`` is text, number, boolean,
 date or error; ``text`` is the cell's text as the workbook holds it.
 """
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.config import CHANNEL_ERROR_TEXT, CHANNEL_UNKNOWN, TIER_LABELS
 from closebook.schemas import AMOUNT_TYPE
 
 # Characters Python's str.strip() treats as whitespace (Unicode White_Space and the
@@ -17,84 +20,128 @@ from closebook.schemas import AMOUNT_TYPE
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
 
-def strip_unicode(text: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (``trim`` only removes spaces)."""
-    return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+_OUTER_WS = sql_string(f"^{_WS}+|{_WS}+$")
 
-def _kind(cell: Column) -> Column:
-    return cell.getField("kind")
 
+def strip_sql(text: str) -> str:
+    return f"regexp_replace({text}, {_OUTER_WS}, '')"
 
-def _text(cell: Column) -> Column:
-    return cell.getField("text")
+
+def strip_unicode(text: Column) -> Column:
+    """Remove leading and trailing Unicode whitespace (``trim`` only removes spaces)."""
+    return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
 
 
-def is_truthy(cell: Column) -> Column:
+def truthy_sql(c: str) -> str:
     """False for an empty cell, empty text, a numeric zero or a boolean false."""
-    kind, text = _kind(cell), _text(cell)
-    numeric_zero = (kind == "number") & (text.try_cast("double") == 0)
-    boolean_false = (kind == "boolean") & F.lower(strip_unicode(text)).isin("false", "0")
-    return F.coalesce(
-        cell.isNotNull() & text.isNotNull() & (text != "") & ~F.coalesce(numeric_zero, F.lit(False))
-        & ~F.coalesce(boolean_false, F.lit(False)),
-        F.lit(False),
+    return (
+        f"coalesce({c} IS NOT NULL AND {c}.text IS NOT NULL AND {c}.text <> ''"
+        f" AND NOT coalesce({c}.kind = 'number' AND try_cast({c}.text AS DOUBLE) = 0, false)"
+        f" AND NOT coalesce({c}.kind = 'boolean' AND lower({strip_sql(c + '.text')}) IN ('false', '0'), false),"
+        f" false)"
     )
 
 
-def clean_text(cell: Column) -> Column:
+def clean_text_sql(c: str) -> str:
     """Text of a truthy cell stripped of outer Unicode whitespace, else null.
 
     Whitespace-only text becomes ``""`` (it is truthy before stripping).
     """
-    return F.when(is_truthy(cell), strip_unicode(_text(cell)))
+    return f"CASE WHEN {truthy_sql(c)} THEN {strip_sql(c + '.text')} END"
 
 
-def to_amount(cell: Column) -> Column:
+def amount_sql(c: str) -> str:
     """A finite decimal number read from the cell's text, else 0.
 
     Outer whitespace is allowed and an exponent is accepted. Boolean cells read as 1/0.
     Thousands separators, currency signs, ``nan``, ``inf`` and error text give 0.
     """
-    kind, text = _kind(cell), _text(cell)
-    boolean = F.when(F.lower(strip_unicode(text)).isin("true", "1"), F.lit(1)).otherwise(F.lit(0))
-    number = strip_unicode(text).try_cast(AMOUNT_TYPE)
-    value = F.when(kind == "boolean", boolean.cast(AMOUNT_TYPE)).otherwise(number)
-    return F.coalesce(value, F.lit(0).cast(AMOUNT_TYPE))
+    stripped = strip_sql(c + ".text")
+    return (
+        f"coalesce(CASE WHEN {c}.kind = 'boolean'"
+        f" THEN CAST(CASE WHEN lower({stripped}) IN ('true', '1') THEN 1 ELSE 0 END AS {AMOUNT_TYPE})"
+        f" ELSE try_cast({stripped} AS {AMOUNT_TYPE}) END, CAST(0 AS {AMOUNT_TYPE}))"
+    )
 
 
-def is_unreadable_amount(cell: Column) -> Column:
+def unreadable_amount_sql(c: str) -> str:
     """A non-empty cell whose text is not a finite decimal number (booleans excepted)."""
-    kind, text = _kind(cell), _text(cell)
     return (
-        cell.isNotNull() & text.isNotNull() & (text != "") & (kind != "boolean")
-        & strip_unicode(text).try_cast(AMOUNT_TYPE).isNull()
+        f"coalesce({c} IS NOT NULL AND {c}.text IS NOT NULL AND {c}.text <> '' AND {c}.kind <> 'boolean'"
+        f" AND try_cast({strip_sql(c + '.text')} AS {AMOUNT_TYPE}) IS NULL, false)"
     )
 
 
-def to_day(cell: Column) -> Column:
+def day_sql(c: str) -> str:
     """Date of a cell: the first ten characters as ``yyyy-m-d`` or ``m/d/yyyy``.
 
     Date cells carry ISO text, possibly with a time. Number cells (serials) and
     booleans give null, as do partial dates such as ``12/31`` and impossible days.
     """
-    kind, text = _kind(cell), _text(cell)
-    head = F.substring(text, 1, 10)
-    parsed = F.coalesce(F.try_to_date(head, "yyyy-M-d"), F.try_to_date(head, "M/d/yyyy"))
-    return F.when(kind.isin("number", "boolean"), F.lit(None).cast("date")).otherwise(parsed)
+    head = f"substring({c}.text, 1, 10)"
+    return (
+        f"CASE WHEN {c}.kind IN ('number', 'boolean') THEN CAST(NULL AS DATE)"
+        f" ELSE coalesce(try_to_date({head}, 'yyyy-M-d'), try_to_date({head}, 'M/d/yyyy')) END"
+    )
+
 
+def unreadable_day_sql(c: str) -> str:
+    """A non-empty date cell the date rule cannot read."""
+    return f"coalesce({c} IS NOT NULL AND {c}.text <> '' AND ({day_sql(c)}) IS NULL, false)"
 
-def normalize_tier(tier: Column) -> Column:
-    """Workbook tier labels: Enterprise → Tier 1/2, Non-Enterprise → Tier 3, empty → null."""
-    from closebook.config import TIER_LABELS
 
-    mapping = F.create_map(*[F.lit(x) for kv in TIER_LABELS.items() for x in kv])
-    t = F.nullif(tier, F.lit(""))
-    return F.coalesce(F.try_element_at(mapping, t), t)
+def tier_sql(text: str) -> str:
+    """Workbook tier labels: Enterprise to Tier 1/2, Non-Enterprise to Tier 3, empty to null."""
+    pairs = ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in TIER_LABELS.items())
+    t = f"nullif({text}, '')"
+    return f"coalesce(try_element_at(map({pairs}), {t}), {t})"
 
 
-def clean_channel(channel: Column) -> Column:
+def channel_sql(text: str) -> str:
     """The error text ``#N/A`` in the channel column means the channel is unknown."""
-    from closebook.config import CHANNEL_ERROR_TEXT, CHANNEL_UNKNOWN
+    return (f"CASE WHEN {text} = {sql_string(CHANNEL_ERROR_TEXT)} THEN {sql_string(CHANNEL_UNKNOWN)}"
+            f" ELSE {text} END")
+
+
+def blank_row_sql(cells: str) -> str:
+    """Every cell of the row is empty, ``""``, a numeric zero or false."""
+    return f"NOT exists({cells}, x -> {truthy_sql('x')})"
+
+
+# Column forms of the rules, for a cell named by a column or SQL expression.
+
+def is_truthy(cell: str) -> Column:
+    return F.expr(truthy_sql(cell))
+
+
+def clean_text(cell: str) -> Column:
+    return F.expr(clean_text_sql(cell))
+
+
+def to_amount(cell: str) -> Column:
+    return F.expr(amount_sql(cell))
+
+
+def is_unreadable_amount(cell: str) -> Column:
+    return F.expr(unreadable_amount_sql(cell))
+
+
+def to_day(cell: str) -> Column:
+    return F.expr(day_sql(cell))
+
+
+def is_unreadable_day(cell: str) -> Column:
+    return F.expr(unreadable_day_sql(cell))
+
+
+def normalize_tier(text: str) -> Column:
+    return F.expr(tier_sql(text))
+
 
-    return F.when(channel == CHANNEL_ERROR_TEXT, F.lit(CHANNEL_UNKNOWN)).otherwise(channel)
+def clean_channel(text: str) -> Column:
+    return F.expr(channel_sql(text))

@@ -86,11 +86,9 @@ def bound_rows(sheet_rows: DataFrame, catalog: DataFrame, cfg: FlashConfig = Fla
         "file", "upload_id", "sheet", "row_no", "cells",
     )
     joined = rows.join(files, ["file", "sheet"], "inner")
-    cells = {
-        f"c_{name}": F.get(F.col("cells"), F.try_element_at(F.col("positions"), F.lit(header)))
-        for name, header in cfg.headers.items()
-    }
-    return joined.select("file", "upload_id", "sheet", "row_no", "cells", *[c.alias(n) for n, c in cells.items()])
+    cells = [f"get(cells, try_element_at(positions, {C.sql_string(header)})) AS c_{name}"
+             for name, header in cfg.headers.items()]
+    return joined.selectExpr("file", "upload_id", "sheet", "row_no", "cells", *cells)
 
 
 def coerce_fields(bound: DataFrame) -> DataFrame:
@@ -99,25 +97,25 @@ def coerce_fields(bound: DataFrame) -> DataFrame:
     Text: stripped, with empty, zero and false cells as null; tier and channel labels are
     normalised. Dates: ``to_day``. Amounts: ``to_amount`` (unreadable gives 0).
     """
-    text = {f: C.clean_text(F.col(f"c_{f}")) for f in TEXT_FIELDS}
-    text["tier"] = C.normalize_tier(text["tier"])
-    text["fulfillment_channel"] = C.clean_channel(text["fulfillment_channel"])
-    dates = {f: C.to_day(F.col(f"c_{f}")) for f in DATE_FIELDS}
-    amounts = {f: C.to_amount(F.col(f"c_{f}")) for f in AMOUNT_FIELDS}
-    return bound.select(
+    text = {f: C.clean_text_sql(f"c_{f}") for f in TEXT_FIELDS}
+    text["tier"] = C.tier_sql(text["tier"])
+    text["fulfillment_channel"] = C.channel_sql(text["fulfillment_channel"])
+    dates = {f: C.day_sql(f"c_{f}") for f in DATE_FIELDS}
+    amounts = {f: C.amount_sql(f"c_{f}") for f in AMOUNT_FIELDS}
+    return bound.selectExpr(
         "file", "upload_id", "sheet", "row_no",
-        *[c.alias(n) for n, c in {**text, **dates, **amounts}.items()],
+        *[f"{sql} AS {name}" for name, sql in {**text, **dates, **amounts}.items()],
     )
 
 
-def is_blank_row(cells: Column) -> Column:
+def is_blank_row(cells: str = "cells") -> Column:
     """A row whose every cell is empty, ``""``, a numeric zero or false.
 
     A row with a closed stage label always has a truthy stage cell, so the deal filter
     never needs this (a higher-order function, evaluated outside generated code); it
     serves reports that list blank rows.
     """
-    return ~F.exists(cells, C.is_truthy)
+    return F.expr(C.blank_row_sql(cells))
 
 
 def _date(value: dt.date | str) -> Column:

@@ -49,17 +49,12 @@ def flash_unreadable_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty amount and date cells that cannot be read and would silently become 0 or null."""
     rows = _sheet_rows(spark, tables_dir)
     bound = flash.bound_rows(rows, flash.file_catalog(rows, INGEST), INGEST)
-    checks = []
-    for name in AMOUNT_FIELDS:
-        cell = F.col(f"c_{name}")
-        checks.append(F.struct(F.lit(INGEST.headers[name]).alias("header"), cell.alias("cell"),
-                               C.is_unreadable_amount(cell).alias("bad")))
-    for name in DATE_FIELDS:
-        cell = F.col(f"c_{name}")
-        bad = cell.isNotNull() & (cell.getField("text") != "") & C.to_day(cell).isNull()
-        checks.append(F.struct(F.lit(INGEST.headers[name]).alias("header"), cell.alias("cell"),
-                               F.coalesce(bad, F.lit(False)).alias("bad")))
-    exploded = bound.select("file", "row_no", F.explode(F.array(*checks)).alias("c"))
+    checks = [
+        f"struct({C.sql_string(INGEST.headers[name])} AS header, c_{name} AS cell, {rule(f'c_{name}')} AS bad)"
+        for names, rule in ((AMOUNT_FIELDS, C.unreadable_amount_sql), (DATE_FIELDS, C.unreadable_day_sql))
+        for name in names
+    ]
+    exploded = bound.selectExpr("file", "row_no", f"explode(array({', '.join(checks)})) AS c")
     return exploded.where("c.bad").select(
         "file", "row_no", F.col("c.header").alias("header"),
         F.col("c.cell.kind").alias("kind"), F.col("c.cell.text").alias("text"),

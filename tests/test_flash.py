@@ -61,8 +61,7 @@ def test_cell_rules_hand_cases(spark):
         ("text", "5/1/2026 10:00"), ("text", "2026-02-30"), ("number", "46173"), ("text", "12/31"),
     ]
     df = spark.createDataFrame([((k, t),) for k, t in rows], "c struct<kind:string,text:string>")
-    got = df.select(C.clean_text(F.col("c")).alias("t"), C.to_amount(F.col("c")).alias("a"),
-                    C.to_day(F.col("c")).alias("d")).collect()
+    got = df.select(C.clean_text("c").alias("t"), C.to_amount("c").alias("a"), C.to_day("c").alias("d")).collect()
     for (k, t), g in zip(rows, got):
         cell = {"kind": k, "text": t}
         assert g["t"] == bf.text(cell), (k, t)
