@@ -128,35 +128,36 @@ def live_bookings(opportunities: DataFrame, accounts: DataFrame, period_values:
     relevant = period_values.join(deals.select("opp_id"), "opp_id", "left_semi")
     deals = deals.join(first_period_values(relevant), "opp_id", "left")
     deals = with_fx(deals, fx_rates)
-    div = F.col("fx_divisor")
+    # The 34 conversions are written as SQL text: one expression string per column keeps
+    # planning cheap; Spark compiles them into the same generated code either way.
+    usd = {dst: _usd_sql(src) for src, dst in native_amount_columns(cfg.products)}
+    total_native = " + ".join(f"coalesce({src}, 0)" for src, _ in native_amount_columns(cfg.products))
     won, pending = classify.stage_flags(F.col("stage"), cfg)
-    amounts = {dst: money.to_usd(F.col(src), div).cast(AMOUNT_TYPE) for src, dst in native_amount_columns(cfg.products)}
-    total_native = money.native_total([src for src, _ in native_amount_columns(cfg.products)])
     out = deals.select(
-        "ucid", "account_name", "uoid",
-        F.col("opp_ref").alias("opp_id"),
-        F.last_day("close_date").alias("eom"),
-        "close_date",
-        F.col("account_geo").alias("geo"),
-        "tier",
+        "*",
         classify.enterprise_flag(F.col("tier")).alias("enterprise_flag"),
         classify.segment(F.col("nacv"), F.col("uplift")).alias("segment"),
         classify.fulfillment_channel(F.col("via_reseller"), F.col("lead_source"), cfg).alias("fulfillment_channel"),
-        classify.new_vs_existing(F.col("deal_type"), cfg).alias("new_vs_existing"),
-        "deal_type", "stage",
+        classify.new_vs_existing(F.col("deal_type"), cfg).alias("new_vs_existing_label"),
         won.alias("is_closed_won"), pending.alias("is_closed_pending"),
-        "fx_rate",
-        F.col("currency").alias("native_currency"),
-        money.to_usd(F.col("nacv"), div).cast(AMOUNT_TYPE).alias("nacv_usd"),
-        money.to_usd(F.col("uplift"), div).cast(AMOUNT_TYPE).alias("nacv_uplift_usd"),
-        *[c.alias(name) for name, c in amounts.items()],
-        money.to_usd(total_native, div).cast(AMOUNT_TYPE).alias("total_acv_usd"),
-        F.lit("live").alias("data_source"),
-        F.trunc("close_date", "MM").alias("period"),
+    ).selectExpr(
+        "ucid", "account_name", "uoid", "opp_ref AS opp_id", "last_day(close_date) AS eom", "close_date",
+        "account_geo AS geo", "tier", "enterprise_flag", "segment", "fulfillment_channel",
+        "new_vs_existing_label AS new_vs_existing", "deal_type", "stage", "is_closed_won", "is_closed_pending",
+        "fx_rate", "currency AS native_currency",
+        f"{_usd_sql('nacv')} AS nacv_usd", f"{_usd_sql('uplift')} AS nacv_uplift_usd",
+        *[f"{sql} AS {name}" for name, sql in usd.items()],
+        f"{_usd_sql(f'CAST({total_native} AS decimal(20,2))')} AS total_acv_usd",
+        "'live' AS data_source", "trunc(close_date, 'MM') AS period",
     )
     return conform(out, LIVE_COLUMNS)
 
 
+def _usd_sql(amount: str) -> str:
+    """SQL of :func:`money.to_usd` at cents, as a bookings amount."""
+    return f"CAST(round(coalesce({amount}, 0) / fx_divisor, 2) AS {AMOUNT_TYPE})"
+
+
 def order_deals(bookings: DataFrame) -> DataFrame:
     """Newest close date first, then business deal key with nulls first."""
     return bookings.orderBy(F.col("close_date").desc(), F.col("uoid").asc_nulls_first())
