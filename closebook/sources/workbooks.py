@@ -19,12 +19,15 @@ import datetime as dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHEET_ROWS_SCHEMA = (
     "file string, upload_id bigint, modified_at timestamp, sheet string, row_no int, "
@@ -193,12 +196,20 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush()
 
 
-def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", relative: bool = False) -> DataFrame:
     """Decoded sheet rows of every workbook under ``path`` matching ``glob``.
 
     ``upload_id`` is the file's modification time as ``yyyyMMddHHmm``, so a later upload
-    has a larger id; pass rows through ``withColumn`` to assign batch ids another way.
+    has a larger id. With ``relative``, ``file`` is the path below ``path`` (as uploads are
+    named in an inbox) rather than the full URI.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
-        .load(path)
-    return files.select("path", "modificationTime", "content").mapInArrow(_decode_batches, SHEET_ROWS_SCHEMA)
+    # Ship the decoder with the task (it needs only the standard library and pyarrow), so
+    # executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    rows = files.select("path", "modificationTime", "content").mapInArrow(_decode_batches, SHEET_ROWS_SCHEMA)
+    if relative:
+        root = path.rstrip("/").removeprefix("file:") + "/"
+        rows = rows.withColumn("file", F.substring_index(F.col("file"), root, -1))
+    return rows
