@@ -193,3 +193,65 @@ def publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     except checks.PublishBlocked as err:
         log.warning("%s", err)
     return report
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some of the jobs above return; tests compare them.
+# ---------------------------------------------------------------------------
+
+_KEPT_DEALS = """
+  kept AS (SELECT o.*, a.ucid, a.geo AS account_geo FROM opportunities o JOIN accounts a ON a.account_id = o.account_id
+    WHERE upper(rtrim(o.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON', 'STAGE 4 - CLOSED PENDING',
+                                         '6 - CLOSED/PENDING')
+      AND o.close_date BETWEEN DATE '2023-01-01' AND DATE '2026-06-30'
+      AND o.close_date <= DATE '2026-08-31' AND o.is_deleted = false)"""
+
+DUPLICATE_UOID_REPORT_SQL = f"""
+WITH {_KEPT_DEALS}
+SELECT uoid, count(*) AS deals, list_sort(list(opp_ref)) AS opp_ids FROM kept WHERE uoid IS NOT NULL
+GROUP BY uoid HAVING count(*) >= 2"""
+
+SHARED_CUSTOMER_KEYS_SQL = """
+WITH d AS (SELECT account_id, count(*) AS n FROM opportunities GROUP BY account_id)
+SELECT a.ucid, count(*) AS accounts, list_sort(list(a.account_id)) AS account_ids,
+       CAST(coalesce(sum(d.n), 0) AS BIGINT) AS deals
+FROM accounts a LEFT JOIN d ON d.account_id = a.account_id
+WHERE a.ucid IS NOT NULL GROUP BY a.ucid HAVING count(*) >= 2"""
+
+PERIOD_VALUE_DUPLICATES_SQL = """
+WITH p AS (SELECT opp_id, nacv, uplift FROM opportunity_periods WHERE period_number = 1),
+m AS (SELECT opp_id, count(*) AS n, count(DISTINCT {'n': nacv, 'u': uplift}) AS dv, max(nacv) AS mn, max(uplift) AS mu
+      FROM p GROUP BY opp_id HAVING count(*) >= 2)
+SELECT m.opp_id, m.n AS rows, m.dv AS distinct_values, m.mn AS max_nacv, m.mu AS max_uplift,
+  NOT bool_or(p.nacv IS NOT DISTINCT FROM m.mn AND p.uplift IS NOT DISTINCT FROM m.mu) AS split
+FROM m JOIN p USING (opp_id) GROUP BY ALL"""
+
+FX_ISSUES_SQL = f"""
+WITH {_KEPT_DEALS},
+  g AS (SELECT currency, CAST(date_trunc('month', close_date) AS DATE) AS rate_month, count(DISTINCT opp_id) AS deals
+        FROM kept WHERE currency <> 'USD' GROUP BY ALL),
+  s AS (SELECT g.*,
+          (SELECT count(*) FROM fx_rates r WHERE r.currency = g.currency AND r.start_date = g.rate_month) AS on_first,
+          (SELECT count(*) FROM fx_rates r WHERE r.currency = g.currency AND date_trunc('month', r.start_date) = g.rate_month
+             AND r.start_date <> g.rate_month) AS mid,
+          (SELECT count(*) FROM fx_rates r WHERE r.currency = g.currency AND r.start_date = g.rate_month
+             AND r.rate = 0) AS zero,
+          (SELECT count(*) FROM fx_rates r WHERE r.currency = g.currency AND r.start_date = g.rate_month
+             AND r.rate IS NULL) AS nul
+        FROM g)
+SELECT currency, rate_month, issue, deals FROM (
+  SELECT currency, rate_month, 'missing' AS issue, deals FROM s WHERE on_first = 0
+  UNION ALL SELECT currency, rate_month, 'mid_month', deals FROM s WHERE mid > 0
+  UNION ALL SELECT currency, rate_month, 'duplicate', deals FROM s WHERE on_first > 1
+  UNION ALL SELECT currency, rate_month, 'zero', deals FROM s WHERE zero > 0
+  UNION ALL SELECT currency, rate_month, 'null_rate', deals FROM s WHERE nul > 0)"""
+
+NACV_PRODUCT_GAP_SQL = f"""
+WITH {_KEPT_DEALS},
+  f AS (SELECT opp_id, max(nacv) AS nacv FROM opportunity_periods WHERE period_number = 1 GROUP BY opp_id)
+SELECT * FROM (
+  SELECT k.opp_ref AS opp_id, CAST(date_trunc('month', k.close_date) AS DATE) AS period,
+    CAST(coalesce(f.nacv, 0) AS DECIMAL(18,2)) AS nacv_native,
+    CAST({' + '.join(f'coalesce(k.{c}, 0)' for c in live.NATIVE_AMOUNTS)} AS DECIMAL(20,2)) AS product_native
+  FROM kept k LEFT JOIN f ON f.opp_id = k.opp_id)
+WHERE nacv_native = 0 AND product_native <> 0"""

@@ -297,3 +297,61 @@ WITH d AS (SELECT max(balance_date) AS d FROM arr_balances WHERE balance_date <=
 a AS (SELECT ucid, CAST(sum(arr) AS DECIMAL(28,2)) AS arr FROM arr_balances, d WHERE balance_date = d.d GROUP BY ucid)
 SELECT CAST(row_number() OVER (ORDER BY arr DESC, ucid ASC) AS INTEGER) AS rank, ucid, arr
 FROM a ORDER BY arr DESC, ucid ASC LIMIT 25"""
+
+CUSTOMER_RETENTION_DETAIL_SQL = f"""
+WITH {_CUSTOMER_ARR},
+  pairs AS (SELECT a.balance_date AS d, b.balance_date AS p FROM dates a
+            JOIN dates b ON b.balance_date = last_day(a.balance_date - INTERVAL 12 MONTH))
+SELECT pairs.d AS balance_date, pr.ucid, CAST(pr.c AS DECIMAL(28,2)) AS prior_arr,
+  CAST(coalesce(cur.c, 0) AS DECIMAL(28,2)) AS current_arr,
+  CAST(least(pr.c, coalesce(cur.c, 0)) AS DECIMAL(28,2)) AS retained_arr
+FROM pairs JOIN cd pr ON pr.balance_date = pairs.p AND pr.c > 0
+LEFT JOIN cd cur ON cur.ucid = pr.ucid AND cur.balance_date = pairs.d"""
+
+LOGO_COUNTS_SQL = f"""
+WITH {_CUSTOMER_ARR},
+  pairs AS (SELECT balance_date AS d, lag(balance_date) OVER (ORDER BY balance_date) AS p FROM dates),
+  paying AS (SELECT balance_date, count(*) FILTER (WHERE c > 0) AS customers FROM cd GROUP BY ALL),
+  keys AS (SELECT DISTINCT pairs.d, cd.ucid, pairs.p FROM pairs JOIN cd ON cd.balance_date IN (pairs.d, pairs.p)
+           WHERE pairs.p IS NOT NULL),
+  v AS (SELECT k.d, coalesce(cur.c, 0) AS cur, coalesce(pr.c, 0) AS prior FROM keys k
+        LEFT JOIN cd cur ON cur.ucid = k.ucid AND cur.balance_date = k.d
+        LEFT JOIN cd pr ON pr.ucid = k.ucid AND pr.balance_date = k.p),
+  moves AS (SELECT d, count(*) FILTER (WHERE prior = 0 AND cur > 0) AS new_logos,
+                   count(*) FILTER (WHERE prior > 0 AND cur = 0) AS churned_logos FROM v GROUP BY d)
+SELECT paying.balance_date, paying.customers, moves.new_logos, moves.churned_logos
+FROM paying LEFT JOIN moves ON moves.d = paying.balance_date"""
+
+HEADCOUNT_BY_UNIT_MONTH_SQL = """
+WITH m AS (SELECT last_day(CAST(x AS DATE)) AS month_end
+           FROM generate_series(DATE '2023-01-01', DATE '2026-05-01', INTERVAL 1 MONTH) g(x))
+SELECT m.month_end, lower(trim(e.sales_unit)) AS unit, count(DISTINCT e.employee_id) AS headcount
+FROM m JOIN employees e ON e.hire_date IS NOT NULL AND e.hire_date <= m.month_end
+  AND (e.termination_date IS NULL OR e.termination_date > m.month_end)
+GROUP BY ALL"""
+
+ATTRITION_BY_MONTH_SQL = """
+WITH m AS (SELECT CAST(x AS DATE) AS period FROM generate_series(DATE '2023-01-01', DATE '2026-05-01', INTERVAL 1 MONTH) g(x)),
+active AS (SELECT m.period,
+  (SELECT count(DISTINCT employee_id) FROM employees e WHERE e.hire_date IS NOT NULL
+     AND e.hire_date <= m.period - INTERVAL 1 DAY
+     AND (e.termination_date IS NULL OR e.termination_date > m.period - INTERVAL 1 DAY)) AS opening,
+  (SELECT count(DISTINCT employee_id) FROM employees e WHERE e.hire_date IS NOT NULL
+     AND e.hire_date <= last_day(m.period)
+     AND (e.termination_date IS NULL OR e.termination_date > last_day(m.period))) AS closing,
+  (SELECT count(DISTINCT employee_id) FROM employees e WHERE e.hire_date IS NOT NULL
+     AND e.termination_date >= e.hire_date AND date_trunc('month', e.termination_date) = m.period) AS leavers
+  FROM m)
+SELECT period, leavers, opening, closing,
+  CASE WHEN opening + closing > 0 THEN leavers / ((opening + closing) / 2.0) END AS attrition_rate
+FROM active"""
+
+EMPLOYEE_DATA_ISSUES_SQL = """
+SELECT employee_id, hire_date, issue FROM (
+  SELECT employee_id, hire_date, 'missing_hire_date' AS issue FROM employees WHERE hire_date IS NULL
+  UNION ALL SELECT employee_id, hire_date, 'termination_before_hire' FROM employees
+    WHERE termination_date < hire_date
+  UNION ALL SELECT employee_id, hire_date, 'future_hire' FROM employees WHERE hire_date > DATE '2026-06-15'
+  UNION ALL SELECT employee_id, hire_date, 'missing_department' FROM employees WHERE department_id IS NULL
+  UNION ALL SELECT e.employee_id, e.hire_date, 'unknown_department' FROM employees e
+    WHERE e.department_id IS NOT NULL AND e.department_id NOT IN (SELECT department_id FROM departments))"""

@@ -24,6 +24,16 @@ CASES = [
     ("latest_arr_snapshot", metrics_jobs.latest_arr_snapshot, metrics_jobs.LATEST_ARR_SNAPSHOT_SQL),
     ("ledger_duplicate_lines", metrics_jobs.ledger_duplicate_lines, metrics_jobs.LEDGER_DUPLICATE_LINES_SQL),
     ("top_customers_by_arr", metrics_jobs.top_customers_by_arr, metrics_jobs.TOP_CUSTOMERS_BY_ARR_SQL),
+    ("duplicate_uoid_report", check_jobs.duplicate_uoid_report, check_jobs.DUPLICATE_UOID_REPORT_SQL),
+    ("shared_customer_keys", check_jobs.shared_customer_keys, check_jobs.SHARED_CUSTOMER_KEYS_SQL),
+    ("period_value_duplicates", check_jobs.period_value_duplicates, check_jobs.PERIOD_VALUE_DUPLICATES_SQL),
+    ("fx_issues", check_jobs.fx_issues, check_jobs.FX_ISSUES_SQL),
+    ("nacv_product_gap", check_jobs.nacv_product_gap, check_jobs.NACV_PRODUCT_GAP_SQL),
+    ("customer_retention_detail", metrics_jobs.customer_retention_detail, metrics_jobs.CUSTOMER_RETENTION_DETAIL_SQL),
+    ("logo_counts", metrics_jobs.logo_counts, metrics_jobs.LOGO_COUNTS_SQL),
+    ("headcount_by_unit_month", metrics_jobs.headcount_by_unit_month, metrics_jobs.HEADCOUNT_BY_UNIT_MONTH_SQL),
+    ("attrition_by_month", metrics_jobs.attrition_by_month, metrics_jobs.ATTRITION_BY_MONTH_SQL),
+    ("employee_data_issues", metrics_jobs.employee_data_issues, metrics_jobs.EMPLOYEE_DATA_ISSUES_SQL),
 ]
 
 
