@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closebook.operators import checks, live, periods, quality
 from closebook.plans import defaults as D
 from closebook.plans.flash_jobs import INGEST
+from closebook.plans.live_jobs import LIVE_BOOKINGS_HISTORY_SQL as _LIVE_HISTORY
 from closebook.plans.live_jobs import live_bookings_history
 from closebook.plans.merge_jobs import flash_rows
 from closebook.operators import flash
@@ -255,3 +256,55 @@ SELECT * FROM (
     CAST({' + '.join(f'coalesce(k.{c}, 0)' for c in live.NATIVE_AMOUNTS)} AS DECIMAL(20,2)) AS product_native
   FROM kept k LEFT JOIN f ON f.opp_id = k.opp_id)
 WHERE nacv_native = 0 AND product_native <> 0"""
+
+LIVE_HORIZON_SQL = """
+SELECT o.opp_ref AS opp_id, o.close_date, o.stage
+FROM opportunities o JOIN accounts a ON a.account_id = o.account_id
+WHERE upper(rtrim(o.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON', 'STAGE 4 - CLOSED PENDING', '6 - CLOSED/PENDING')
+  AND o.close_date BETWEEN DATE '2026-05-01' AND DATE '2026-12-31'
+  AND o.close_date <= DATE '2026-08-31' AND o.is_deleted = false"""
+
+BOOKINGS_BY_CURRENCY_SQL = f"""
+WITH {_KEPT_DEALS},
+  d AS (SELECT k.opp_id, k.currency, CAST(date_trunc('month', k.close_date) AS DATE) AS period,
+          CAST({' + '.join(f'coalesce(k.{c}, 0)' for c in live.NATIVE_AMOUNTS)} AS DECIMAL(20,2)) AS native,
+          CAST(coalesce(nullif(r.rate, 0), 1) * 1000000 AS HUGEINT) AS rm
+        FROM kept k LEFT JOIN fx_rates r ON r.currency = k.currency AND r.start_date IS NOT NULL
+          AND r.start_date = date_trunc('month', k.close_date))
+SELECT period, currency AS native_currency, count(DISTINCT opp_id) AS deals,
+  CAST(sum(native) AS DECIMAL(30,2)) AS total_native,
+  CAST(sum(CAST(sign(CAST(native * 100 AS HUGEINT)) * ((2 * abs(CAST(native * 100 AS HUGEINT)) * 1000000 + rm)
+       // (2 * rm)) AS DECIMAL(38,0)) * 0.01) AS DECIMAL(30,6)) AS total_acv_usd
+FROM d GROUP BY ALL"""
+
+_SUMMARY_COLUMNS = [f"{p}_{k}" for p in ("arbor", "bramble", "garnet", "harbor", "iris", "juniper", "nimbus", "onyx")
+                    for k in ("expansion_upsell", "uplift")] + ["services_acv", "support_acv"]
+
+# Row values are carried in units of 1e-12 dollars (half-up at that place), summed
+# exactly, then rounded half-up to whole dollars.
+LIVE_GEO_SUMMARY_SQL = f"""
+WITH k AS (SELECT o.*, a.geo AS account_geo FROM opportunities o JOIN accounts a ON a.account_id = o.account_id
+    WHERE upper(rtrim(o.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON', 'STAGE 4 - CLOSED PENDING',
+                                         '6 - CLOSED/PENDING')
+      AND o.close_date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
+      AND o.close_date <= DATE '2026-08-31' AND o.is_deleted = false),
+  d AS (SELECT k.account_geo AS geo, k.uoid, upper(rtrim(k.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON') AS won,
+          CAST(({' + '.join(f'coalesce(k.{c}, 0)' for c in _SUMMARY_COLUMNS)}) * 100 AS HUGEINT) AS cents,
+          CAST(coalesce(nullif(r.rate, 0), 1) * 1000000 AS HUGEINT) AS rm
+        FROM k LEFT JOIN fx_rates r ON r.currency = k.currency AND r.start_date IS NOT NULL
+          AND r.start_date = date_trunc('month', k.close_date)),
+  u AS (SELECT *, sign(cents) * ((2 * abs(cents) * CAST(10000000000000000 AS HUGEINT) + rm) // (2 * rm)) AS pico FROM d)
+SELECT geo, count(DISTINCT uoid) AS deal_count, count(*) FILTER (WHERE won) AS closed_won_deals,
+  CAST(sign(sum(pico)) * ((abs(sum(pico)) + 500000000000) // 1000000000000) AS DECIMAL(38,0)) AS total_acv_usd
+FROM u GROUP BY geo"""
+
+FINANCE_OVERRIDES_APPLY_SQL = f"""
+WITH live AS ({_LIVE_HISTORY}),
+  latest AS (SELECT opp_id, arg_max(override_id, (approved_at, override_id)) AS override_id FROM finance_overrides
+             GROUP BY opp_id),
+  o AS (SELECT op.opp_ref, f.override_id, f.total_acv_usd, f.geo FROM latest l
+        JOIN finance_overrides f ON f.override_id = l.override_id JOIN opportunities op ON op.opp_id = l.opp_id)
+SELECT live.opp_id, live.period, coalesce(o.geo, live.geo) AS geo,
+  CAST(coalesce(CAST(o.total_acv_usd AS DECIMAL(20,6)), live.total_acv_usd) AS DECIMAL(20,6)) AS total_acv_usd,
+  coalesce(o.total_acv_usd IS NOT NULL OR o.geo IS NOT NULL, false) AS overridden, o.override_id
+FROM live LEFT JOIN o ON o.opp_ref = live.opp_id"""

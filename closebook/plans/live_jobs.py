@@ -141,3 +141,18 @@ WHERE upper(rtrim(o.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON', 'STAG
   AND o.close_date BETWEEN DATE '2023-01-01' AND DATE '2026-06-30'
   AND o.close_date <= DATE '2026-08-31' AND o.is_deleted = false
   AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = o.account_id)"""
+
+DEAL_CLASSIFICATION_SQL = """
+WITH f AS (SELECT opp_id, max(nacv) AS nacv, max(uplift) AS uplift FROM opportunity_periods WHERE period_number = 1
+           GROUP BY opp_id)
+SELECT o.opp_id,
+  coalesce(upper(rtrim(o.stage, ' ')) IN ('CLOSED WON', 'STAGE 5 - CLOSED WON'), false) AS is_closed_won,
+  coalesce(upper(rtrim(o.stage, ' ')) IN ('STAGE 4 - CLOSED PENDING', '6 - CLOSED/PENDING'), false) AS is_closed_pending,
+  CASE WHEN upper(rtrim(a.tier, ' ')) IN ('TIER 1', 'TIER 2') THEN 'Enterprise' ELSE 'Non-Enterprise' END
+    AS enterprise_flag,
+  CASE WHEN coalesce(f.uplift, 0) > 0 AND (coalesce(f.nacv, 0) = 0 OR coalesce(f.nacv, 0) = coalesce(f.uplift, 0))
+       THEN 'CPI' ELSE 'Core' END AS segment,
+  CASE WHEN coalesce(o.via_reseller, false) THEN 'Reseller'
+       WHEN o.lead_source ILIKE '%artner%' THEN 'Partner' ELSE 'Direct' END AS fulfillment_channel,
+  CASE WHEN upper(rtrim(o.deal_type, ' ')) = 'NEW BUSINESS' THEN 'New' ELSE 'Existing' END AS new_vs_existing
+FROM opportunities o JOIN accounts a ON a.account_id = o.account_id LEFT JOIN f ON f.opp_id = o.opp_id"""

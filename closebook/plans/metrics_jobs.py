@@ -355,3 +355,32 @@ SELECT employee_id, hire_date, issue FROM (
   UNION ALL SELECT employee_id, hire_date, 'missing_department' FROM employees WHERE department_id IS NULL
   UNION ALL SELECT e.employee_id, e.hire_date, 'unknown_department' FROM employees e
     WHERE e.department_id IS NOT NULL AND e.department_id NOT IN (SELECT department_id FROM departments))"""
+
+DEPARTMENT_EXPENSE_ROLLUP_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT d.department_id, CASE WHEN p.department_id IS NOT NULL THEN d.parent_id END AS parent
+  FROM departments d LEFT JOIN departments p ON p.department_id = d.parent_id),
+walk AS (
+  SELECT department_id, department_id AS anc FROM nodes
+  UNION ALL
+  SELECT w.department_id, n.parent FROM walk w JOIN nodes n ON n.department_id = w.anc WHERE n.parent IS NOT NULL),
+lines AS (SELECT DISTINCT ON (line_id) * FROM ledger_lines WHERE is_posting = true
+          AND department_id IN (SELECT department_id FROM departments)),
+own AS (SELECT posting_period, department_id, sum(amount) AS own FROM lines GROUP BY ALL),
+rolled AS (SELECT own.posting_period, walk.anc AS department_id, sum(own.own) AS rollup_amount
+           FROM own JOIN walk ON walk.department_id = own.department_id GROUP BY ALL)
+SELECT r.posting_period AS period, r.department_id, CAST(coalesce(o.own, 0) AS DECIMAL(28,2)) AS own_amount,
+  CAST(r.rollup_amount AS DECIMAL(28,2)) AS rollup_amount
+FROM rolled r LEFT JOIN own o ON o.posting_period = r.posting_period AND o.department_id = r.department_id"""
+
+ARR_COHORT_RETENTION_SQL = f"""
+WITH {_CUSTOMER_ARR},
+  cohort AS (SELECT ucid, min(balance_date) AS cohort_date FROM cd WHERE c > 0 GROUP BY ucid),
+  sizes AS (SELECT cohort_date, count(*) AS cohort_customers FROM cohort GROUP BY ALL),
+  grid AS (SELECT s.cohort_date, s.cohort_customers, d.balance_date FROM sizes s JOIN dates d
+           ON d.balance_date >= s.cohort_date),
+  curves AS (SELECT co.cohort_date, cd.balance_date, count(*) FILTER (WHERE cd.c > 0) AS active, sum(cd.c) AS arr
+             FROM cohort co JOIN cd ON cd.ucid = co.ucid AND cd.balance_date >= co.cohort_date GROUP BY ALL)
+SELECT g.cohort_date, g.balance_date, CAST(datediff('month', g.cohort_date, g.balance_date) AS INTEGER) AS months_since,
+  g.cohort_customers, coalesce(c.active, 0) AS active_customers, CAST(coalesce(c.arr, 0) AS DECIMAL(28,2)) AS arr
+FROM grid g LEFT JOIN curves c ON c.cohort_date = g.cohort_date AND c.balance_date = g.balance_date"""

@@ -34,6 +34,14 @@ CASES = [
     ("headcount_by_unit_month", metrics_jobs.headcount_by_unit_month, metrics_jobs.HEADCOUNT_BY_UNIT_MONTH_SQL),
     ("attrition_by_month", metrics_jobs.attrition_by_month, metrics_jobs.ATTRITION_BY_MONTH_SQL),
     ("employee_data_issues", metrics_jobs.employee_data_issues, metrics_jobs.EMPLOYEE_DATA_ISSUES_SQL),
+    ("deal_classification", live_jobs.deal_classification, live_jobs.DEAL_CLASSIFICATION_SQL),
+    ("live_horizon", check_jobs.live_horizon, check_jobs.LIVE_HORIZON_SQL),
+    ("bookings_by_currency", check_jobs.bookings_by_currency, check_jobs.BOOKINGS_BY_CURRENCY_SQL),
+    ("live_geo_summary", live_jobs.live_geo_summary, check_jobs.LIVE_GEO_SUMMARY_SQL),
+    ("finance_overrides_apply", check_jobs.finance_overrides_apply, check_jobs.FINANCE_OVERRIDES_APPLY_SQL),
+    ("department_expense_rollup", metrics_jobs.department_expense_rollup,
+     metrics_jobs.DEPARTMENT_EXPENSE_ROLLUP_SQL),
+    ("arr_cohort_retention", metrics_jobs.arr_cohort_retention, metrics_jobs.ARR_COHORT_RETENTION_SQL),
 ]
 
 
