@@ -128,3 +128,90 @@ def test_restatement_replaces_whole_months_and_is_idempotent(spark, small_dir, t
     store.ingest(deals.where(f"upload_id = {last}"))
     assert_same_rows(store.current(), want)
     deals.unpersist()
+
+
+def _sum_by(rows, keys, value="total_acv_usd"):
+    out = collections.defaultdict(lambda: Decimal(0))
+    for r in rows:
+        out[tuple(r[k] for k in keys)] += r[value]
+    return out
+
+
+def test_new_existing_channel_segment_and_ytd(spark, small_dir, expected_merged):
+    rows, _ = expected_merged
+    won = [r for r in rows if r["is_closed_won"]]
+    ne = _sum_by([r for r in won if r["geo"] is not None and r["new_vs_existing"] is not None],
+                 ["period", "geo", "new_vs_existing"])
+    assert_same_rows(merge_jobs.acv_by_new_existing(spark, small_dir), [(*k, v) for k, v in ne.items()])
+    cs = _sum_by(won, ["period", "fulfillment_channel", "segment"])
+    counts = collections.Counter((r["period"], r["fulfillment_channel"], r["segment"]) for r in won)
+    assert_same_rows(merge_jobs.acv_by_channel_segment(spark, small_dir), [(*k, v, counts[k]) for k, v in cs.items()])
+    month = _sum_by([r for r in won if r["geo"] is not None], ["period", "geo"])
+    ytd = [(p, g, v, sum((w for (p2, g2), w in month.items() if g2 == g and p2.year == p.year and p2 <= p), Decimal(0)))
+           for (p, g), v in month.items()]
+    assert_same_rows(merge_jobs.acv_ytd_by_geo(spark, small_dir), ytd)
+
+
+def test_product_family(spark, small_dir, expected_merged):
+    rows, _ = expected_merged
+    won = [r for r in rows if r["is_closed_won"]]
+    mapping = {r["product_key"]: r["product_family"]
+               for r in spark.read.parquet(f"{small_dir}/product_mapping.parquet").collect()}
+    out = collections.defaultdict(lambda: Decimal(0))
+    for m in {r["period"] for r in won}:
+        month = [r for r in won if r["period"] == m]
+        for p in PRODUCTS:
+            out[(m, mapping.get(p, "Unmapped"))] += sum((r[f"{p}_sl"] + r[f"{p}_cpi"] for r in month), Decimal(0))
+        out[(m, mapping.get("services", "Unmapped"))] += sum((r["advisory_services_acv"] for r in month), Decimal(0))
+        out[(m, mapping.get("support", "Unmapped"))] += sum((r["support_acv"] for r in month), Decimal(0))
+    assert_same_rows(merge_jobs.acv_by_product_family(spark, small_dir), [(*k, v) for k, v in out.items()])
+
+
+def test_top_customers_and_approximations(spark, small_dir, expected_merged):
+    rows, _ = expected_merged
+    won = [r for r in rows if r["is_closed_won"]]
+    y2025 = [r for r in won if r["period"].year == 2025 and r["ucid"] is not None]
+    totals = _sum_by(y2025, ["ucid"])
+    counts = collections.Counter(r["ucid"] for r in y2025)
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0][0]))[:20]
+    want = [(i + 1, k[0], v, counts[k[0]]) for i, (k, v) in enumerate(ranked)]
+    assert_same_rows(merge_jobs.top_customers_by_acv(spark, small_dir), want)
+
+    exact = collections.defaultdict(set)
+    for r in won:
+        if r["ucid"] is not None:
+            exact[r["period"]].add(r["ucid"])
+    approx = {r["period"]: r["customers"] for r in merge_jobs.approx_distinct_customers(spark, small_dir).collect()}
+    assert set(approx) == set(exact)
+    within = sum(abs(approx[p] - len(u)) <= 0.02 * len(u) for p, u in exact.items())
+    assert within >= 0.95 * len(exact) and all(approx[p] > 0 for p in exact)
+
+    sizes = collections.defaultdict(list)
+    for r in won:
+        if r["geo"] is not None and r["total_acv_usd"] > 0:
+            sizes[r["geo"]].append(float(r["total_acv_usd"]))
+    for q in merge_jobs.deal_size_quantiles(spark, small_dir).collect():
+        values = sorted(sizes[q["geo"]])
+        n = len(values)
+        assert q["deals"] == n
+        for name, level in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            lo = sum(v < q[name] for v in values)
+            hi = sum(v <= q[name] for v in values)
+            assert lo <= (level + 0.01) * n and hi >= (level - 0.01) * n, (q["geo"], name)
+
+
+def test_upload_restatement_diff(spark, small_dir):
+    deals = bf.deal_rows(small_dir)
+    uploads = sorted({d["upload_id"] for d in deals})
+    totals = _sum_by(deals, ["upload_id", "period", "geo"])
+    want = []
+    for prev, cur in zip(uploads, uploads[1:]):
+        periods_cur = {d["period"] for d in deals if d["upload_id"] == cur}
+        periods_prev = {d["period"] for d in deals if d["upload_id"] == prev}
+        for p in periods_cur & periods_prev:
+            geos = {g for (u, p2, g) in totals if u in (cur, prev) and p2 == p}
+            for g in geos:
+                a, b = totals.get((prev, p, g), Decimal(0)), totals.get((cur, p, g), Decimal(0))
+                want.append((cur, prev, p, g, a, b, b - a))
+    assert want
+    assert_same_rows(merge_jobs.upload_restatement_diff(spark, small_dir), want)
