@@ -308,3 +308,26 @@ SELECT live.opp_id, live.period, coalesce(o.geo, live.geo) AS geo,
   CAST(coalesce(CAST(o.total_acv_usd AS DECIMAL(20,6)), live.total_acv_usd) AS DECIMAL(20,6)) AS total_acv_usd,
   coalesce(o.total_acv_usd IS NOT NULL OR o.geo IS NOT NULL, false) AS overridden, o.override_id
 FROM live LEFT JOIN o ON o.opp_ref = live.opp_id"""
+
+FX_RATE_SENSITIVITY_SQL = f"""
+WITH {_KEPT_DEALS},
+  m AS (SELECT k.opp_id, k.currency, CAST(date_trunc('month', k.close_date) AS DATE) AS period,
+          CAST({' + '.join(f'coalesce(k.{c}, 0)' for c in live.NATIVE_AMOUNTS)} AS DECIMAL(20,2)) AS native,
+          count(r.rate_id) AS matches, max(r.rate) AS rate
+        FROM kept k LEFT JOIN fx_rates r ON r.currency = k.currency AND r.start_date = date_trunc('month', k.close_date)
+        WHERE k.currency <> 'USD' GROUP BY ALL),
+  latest AS (SELECT currency, arg_max(rate, (start_date, rate_id)) AS latest_rate FROM fx_rates
+             WHERE start_date IS NOT NULL AND start_date <= DATE '2026-06-15' AND rate IS NOT NULL AND rate <> 0
+             GROUP BY currency),
+  d AS (SELECT m.*, CAST(m.rate * 1000000 AS HUGEINT) AS rc, CAST(l.latest_rate * 1000000 AS HUGEINT) AS rl,
+          CAST(m.native * 100 AS HUGEINT) AS cents
+        FROM m LEFT JOIN latest l USING (currency) WHERE m.matches = 1 AND m.rate IS NOT NULL AND m.rate <> 0)
+SELECT period, currency, count(DISTINCT opp_id) AS deals,
+  CAST(sum(CAST(sign(cents) * ((2 * abs(cents) * 1000000 + rc) // (2 * rc)) AS DECIMAL(38,0)) * 0.01) AS DECIMAL(30,2))
+    AS usd_at_close,
+  CAST(sum(CAST(sign(cents) * ((2 * abs(cents) * 1000000 + rl) // (2 * rl)) AS DECIMAL(38,0)) * 0.01) AS DECIMAL(30,2))
+    AS usd_at_latest,
+  CAST(sum(CAST(sign(cents) * ((2 * abs(cents) * 1000000 + rl) // (2 * rl)) AS DECIMAL(38,0)) * 0.01)
+     - sum(CAST(sign(cents) * ((2 * abs(cents) * 1000000 + rc) // (2 * rc)) AS DECIMAL(38,0)) * 0.01) AS DECIMAL(31,2))
+    AS difference
+FROM d GROUP BY ALL"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import collections
 import datetime as dt
 from decimal import Decimal
@@ -215,3 +216,32 @@ def test_upload_restatement_diff(spark, small_dir):
                 want.append((cur, prev, p, g, a, b, b - a))
     assert want
     assert_same_rows(merge_jobs.upload_restatement_diff(spark, small_dir), want)
+
+
+def test_live_vs_flash_latest_locked_month(spark, small_dir, expected_merged):
+    from closebook.plans import check_jobs
+
+    _, locks = expected_merged
+    m = max(locks)
+    flash = [r for r in bf.deal_rows(small_dir) if r["period"] == m and r["upload_id"] == locks[m]]
+    month_end = m.replace(day=calendar.monthrange(m.year, m.month)[1])
+    live_sql = live_jobs._duck_live_select(m.isoformat(), month_end.isoformat(), "2026-06-15")
+    rel = duck(small_dir).sql(live_sql)
+    live = [dict(zip(rel.columns, row)) for row in rel.fetchall()]
+    f, lv = _sum_by(flash, ["geo"]), _sum_by(live, ["geo"])
+    want = []
+    for (g,) in set(f) | set(lv):
+        a, b = f.get((g,)), lv.get((g,))
+        diff = None if a is None or b is None else b - a
+        passed = a is not None and b is not None and abs(b - a) <= Decimal("0.001") * abs(a)
+        want.append((m, g, a, b, diff, passed))
+    assert_same_rows(check_jobs.live_vs_flash(spark, small_dir), want)
+
+    fd = _sum_by([r for r in flash if r["opp_id"] is not None], ["opp_id"])
+    ld = _sum_by([r for r in live if r["opp_id"] is not None], ["opp_id"])
+    deals = []
+    for (o,) in set(fd) | set(ld):
+        a, b = fd.get((o,)), ld.get((o,))
+        status = "both" if a is not None and b is not None else ("flash_only" if a is not None else "live_only")
+        deals.append((m, o, a, b, status, None if status != "both" else b - a))
+    assert_same_rows(check_jobs.flash_vs_live_deals(spark, small_dir), deals)

@@ -42,6 +42,7 @@ CASES = [
     ("department_expense_rollup", metrics_jobs.department_expense_rollup,
      metrics_jobs.DEPARTMENT_EXPENSE_ROLLUP_SQL),
     ("arr_cohort_retention", metrics_jobs.arr_cohort_retention, metrics_jobs.ARR_COHORT_RETENTION_SQL),
+    ("fx_rate_sensitivity", check_jobs.fx_rate_sensitivity, check_jobs.FX_RATE_SENSITIVITY_SQL),
 ]
 
 
