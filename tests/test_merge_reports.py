@@ -245,3 +245,50 @@ def test_live_vs_flash_latest_locked_month(spark, small_dir, expected_merged):
         status = "both" if a is not None and b is not None else ("flash_only" if a is not None else "live_only")
         deals.append((m, o, a, b, status, None if status != "both" else b - a))
     assert_same_rows(check_jobs.flash_vs_live_deals(spark, small_dir), deals)
+
+
+def _months(first: dt.date, last: dt.date):
+    m = first
+    while m <= last:
+        yield m
+        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+
+
+def test_efficiency_metrics(spark, small_dir, expected_merged):
+    from closebook.plans import metrics_jobs
+
+    rows, _ = expected_merged
+    won = _sum_by([r for r in rows if r["is_closed_won"]], ["period"])
+    con = duck(small_dir)
+    sm = {r[0]: r[3] for r in con.sql(metrics_jobs.SM_EXPENSE_SQL).fetchall()}
+    want = []
+    for m in _months(dt.date(2023, 1, 1), dt.date(2026, 6, 1)):
+        w, s = won.get((m,), Decimal(0)), sm.get(m, Decimal(0))
+        want.append((m, w, s, float(w) / float(s) if s else None))
+    assert_same_rows(metrics_jobs.sm_efficiency(spark, small_dir), want)
+
+    emps = spark.read.parquet(f"{small_dir}/employees.parquet").collect()
+    heads = []
+    for m in _months(dt.date(2023, 1, 1), dt.date(2026, 5, 1)):
+        end = m.replace(day=calendar.monthrange(m.year, m.month)[1])
+        ids = {e["employee_id"] for e in emps if e["is_quota_carrying"] and e["hire_date"] is not None
+               and e["hire_date"] <= end and (e["termination_date"] is None or e["termination_date"] > end)}
+        w = won.get((m,), Decimal(0))
+        heads.append((m, w, len(ids), float(w) / len(ids) if ids else None))
+    assert_same_rows(metrics_jobs.acv_per_sales_head(spark, small_dir), heads)
+
+    arr_at = {r[0]: r[1] for r in con.sql(
+        "SELECT balance_date, sum(c) FROM (SELECT ucid, balance_date, greatest(sum(arr), 0) AS c FROM arr_balances "
+        "GROUP BY ALL) GROUP BY balance_date").fetchall()}
+    quarters = []
+    for q in sorted({dt.date(d.year, 3 * ((d.month - 1) // 3) + 1, 1) for d in arr_at}):
+        end = dt.date(q.year, q.month + 2, calendar.monthrange(q.year, q.month + 2)[1])
+        pq_start = dt.date(q.year - (q.month == 1), (q.month - 4) % 12 + 1, 1)
+        pq_end = dt.date(pq_start.year, pq_start.month + 2, calendar.monthrange(pq_start.year, pq_start.month + 2)[1])
+        if end in arr_at and pq_end in arr_at:
+            spend = sum((sm.get(m, Decimal(0)) for m in _months(pq_start, dt.date(pq_start.year, pq_start.month + 2, 1))),
+                        Decimal(0))
+            net = arr_at[end] - arr_at[pq_end]
+            quarters.append((q, net, spend, float(net) / float(spend) if spend else None))
+    assert quarters
+    assert_same_rows(metrics_jobs.arr_sales_efficiency(spark, small_dir), quarters)
