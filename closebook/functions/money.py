@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.schemas import AMOUNT_TYPE, RATE_TYPE
+from closebook.schemas import RATE_TYPE
 
 
 def divisor(rate: Column) -> Column:
@@ -36,7 +36,3 @@ def native_total(columns: Sequence[str], precision: int = 20) -> Column:
         term = F.coalesce(F.col(c), F.lit(0))
         total = term if total is None else total + term
     return total.cast(f"decimal({precision},2)")
-
-
-def as_amount(col: Column) -> Column:
-    return col.cast(AMOUNT_TYPE)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closebook.config import LiveConfig, PRODUCTS
 from closebook.functions import classify, money
-from closebook.schemas import AMOUNT_TYPE, LIVE_COLUMNS, MONEY_TYPE, conform
+from closebook.schemas import AMOUNT_TYPE, LIVE_COLUMNS, conform
 from closebook.session import bounded_broadcast
 
 DateLike = dt.date | str | Column

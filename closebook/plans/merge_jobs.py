@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from closebook.operators import periods, reports
 from closebook.operators.periods import BookingsStore
-from closebook.plans import defaults as D
 from closebook.plans.flash_jobs import loaded_deals
 from closebook.plans.live_jobs import live_bookings_history
 from closebook.schemas import FLASH_COLUMNS, MERGED_COLUMNS, conform
