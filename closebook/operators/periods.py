@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from closebook.schemas import FLASH_COLUMNS, MERGED_COLUMNS, conform
+from closebook.session import spread_for_write
 
 LOCK_COLUMNS = ["period", "source", "upload_id"]
 
@@ -89,8 +90,8 @@ class BookingsStore:
 
     def write_uploads(self, deals: DataFrame) -> None:
         """Store deal rows of one or more uploads, replacing only those uploads' partitions."""
-        rows = conform(deals, FLASH_COLUMNS)
-        (rows.repartition("upload_id", "period").write.mode("overwrite")
+        rows = spread_for_write(conform(deals, FLASH_COLUMNS), ["upload_id", "period"], ["file", "opp_id", "uoid"])
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("upload_id", "period").parquet(self.deals_path))
 

@@ -10,7 +10,7 @@ from closebook.operators.periods import BookingsStore
 from closebook.plans.flash_jobs import loaded_deals
 from closebook.plans.live_jobs import live_bookings_history
 from closebook.schemas import FLASH_COLUMNS, MERGED_COLUMNS, conform
-from closebook.session import new_workspace
+from closebook.session import new_workspace, spread_for_write
 from closebook.sources.tables import Tables
 
 
@@ -35,7 +35,8 @@ def period_lock_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unify bookings and store them partitioned by month; return the stored table."""
     path = f"{new_workspace(spark, 'merged')}/bookings"
-    merged_frame(spark, tables_dir).repartition("period").write.partitionBy("period").parquet(path)
+    merged = spread_for_write(merged_frame(spark, tables_dir), ["period"], ["opp_id", "uoid", "file", "close_date"])
+    merged.write.partitionBy("period").parquet(path)
     return conform(spark.read.parquet(path), MERGED_COLUMNS)
 
 

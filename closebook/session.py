@@ -44,6 +44,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Tasks a partitioned write may use per partition value; bounds files per partition
+# while spreading a partition value that holds a large share of the rows.
+WRITE_SPREAD = 32
+
+
+def spread_for_write(df: DataFrame, keys: list[str], columns: list[str], spread: int = WRITE_SPREAD) -> DataFrame:
+    """Shuffle ``df`` so each ``keys`` value is written by at most ``spread`` tasks.
+
+    Hashing ``columns`` salts the partitioning, so one hot key (say, a month with a third
+    of the rows) is split over ``spread`` tasks instead of landing on a single one.
+    """
+    salt = F.pmod(F.xxhash64(*columns), F.lit(spread))
+    return df.repartition(*[F.col(k) for k in keys], salt)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it."""
     shared_root(df.sparkSession)
