@@ -88,7 +88,6 @@ def attrition_by_month(spark: SparkSession, employees: DataFrame, first_month: d
     )
     months = month_ends(spark, first_month, last_month).select(F.trunc("month_end", "MM").alias("period"))
     out = months.join(opening, "period", "left").join(closing, "period", "left").join(leavers, "period", "left")
-    avg = (F.col("opening") + F.col("closing")) / F.lit(2.0)
     return out.select(
         "period",
         F.coalesce("leavers", F.lit(0)).cast("bigint").alias("leavers"),
@@ -112,3 +111,21 @@ def employee_data_issues(employees: DataFrame, departments: DataFrame, as_of: dt
         F.when(F.col("department_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_department")),
     )
     return rows.select("employee_id", "hire_date", F.explode(issues).alias("issue")).where(F.col("issue").isNotNull())
+
+
+def headcount_by_function(employees: DataFrame, department_groups: DataFrame, first_month: dt.date,
+                          last_month: dt.date, groups: tuple[str, ...] = ("Sales", "Marketing")) -> DataFrame:
+    """Active employees per month end in departments whose inherited function group is in ``groups``.
+
+    ``department_groups`` is ``(department_id, effective_function_group)``, one row per
+    department (small, broadcast after a size check). Employees with no or an unknown
+    department count in no group. Month ends with no such employee give no row.
+    """
+    from closebook.session import bounded_broadcast
+
+    groups_df = bounded_broadcast(department_groups.where(F.col("effective_function_group").isin(list(groups))))
+    rows = employees.select("employee_id", "hire_date", "termination_date", "department_id").join(
+        groups_df, "department_id")
+    active = active_month_ends(rows, first_month, last_month)
+    return active.groupBy("month_end", F.col("effective_function_group").alias("function_group")).agg(
+        F.count_distinct("employee_id").alias("headcount"))

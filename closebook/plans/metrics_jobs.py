@@ -384,3 +384,11 @@ WITH {_CUSTOMER_ARR},
 SELECT g.cohort_date, g.balance_date, CAST(datediff('month', g.cohort_date, g.balance_date) AS INTEGER) AS months_since,
   g.cohort_customers, coalesce(c.active, 0) AS active_customers, CAST(coalesce(c.arr, 0) AS DECIMAL(28,2)) AS arr
 FROM grid g LEFT JOIN curves c ON c.cohort_date = g.cohort_date AND c.balance_date = g.balance_date"""
+
+
+def sm_headcount(spark, tables_dir):
+    """Active Sales and Marketing employees per month end, by inherited function group."""
+    t = Tables(spark, tables_dir)
+    groups = ledger.department_rollup(ledger.department_closure(t.departments)).select(
+        "department_id", "effective_function_group")
+    return hr.headcount_by_function(t.employees, groups, D.REPORT_FIRST_MONTH, D.REPORT_LAST_MONTH)

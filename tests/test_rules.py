@@ -75,3 +75,25 @@ def test_retention_laws(spark, small_dir):
     for r in arr.arr_bridge(balances).collect():
         walk = r["opening_arr"] + r["new_arr"] + r["expansion_arr"] - r["contraction_arr"] - r["churned_arr"]
         assert walk == r["closing_arr"]
+
+
+def test_sm_headcount_matches_bruteforce(spark, small_dir):
+    import calendar
+
+    from closebook.plans import metrics_jobs
+    groups = {r["department_id"]: r["effective_function_group"]
+              for r in metrics_jobs.department_rollup(spark, small_dir).collect()}
+    emps = spark.read.parquet(f"{small_dir}/employees.parquet").collect()
+    want = []
+    m = dt.date(2023, 1, 1)
+    while m <= dt.date(2026, 5, 1):
+        end = m.replace(day=calendar.monthrange(m.year, m.month)[1])
+        for g in ("Sales", "Marketing"):
+            ids = {e["employee_id"] for e in emps if groups.get(e["department_id"]) == g and e["hire_date"] is not None
+                   and e["hire_date"] <= end and (e["termination_date"] is None or e["termination_date"] > end)}
+            if ids:
+                want.append((end, g, len(ids)))
+        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+    assert want
+    got = sorted(tuple(r) for r in metrics_jobs.sm_headcount(spark, small_dir).collect())
+    assert got == sorted(want)
