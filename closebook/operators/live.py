@@ -117,12 +117,18 @@ def kept_deals(opportunities: DataFrame, accounts: DataFrame, start: DateLike, e
 
 def live_bookings(opportunities: DataFrame, accounts: DataFrame, period_values: DataFrame,
                   fx_rates: DataFrame, start: DateLike, end: DateLike | None, as_of: DateLike,
-                  cfg: LiveConfig = LiveConfig()) -> DataFrame:
+                  cfg: LiveConfig = LiveConfig(), skip_months: DataFrame | None = None) -> DataFrame:
     """Closed deals in ``[start, end]`` converted to USD, in the live bookings shape.
 
     Unordered; see :func:`order_deals`. Each matched rate row gives one output row.
+    ``skip_months`` (a ``period`` column of month starts, such as the locked months) drops
+    those months right after the deal filters, before any aggregation or rate join, so a
+    merge only builds the months it will use. It has one row per month and is broadcast.
     """
     deals = kept_deals(opportunities, accounts, start, end, as_of, cfg)
+    if skip_months is not None:
+        skip = F.broadcast(skip_months.select(F.col("period").alias("_skip_month")))
+        deals = deals.join(skip, F.trunc("close_date", "MM") == F.col("_skip_month"), "left_anti")
     # Only the kept deals' period rows are aggregated: a one-month build never
     # aggregates the whole contract-period history.
     relevant = period_values.join(deals.select("opp_id"), "opp_id", "left_semi")

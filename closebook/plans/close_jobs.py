@@ -43,7 +43,8 @@ def monthly_close_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     locks = store.locks()
     steps.append(("update_locks", "ok", locks.count(), "months locked to an upload"))
 
-    merged = periods.merge_bookings(store.deals(), live_bookings_history(spark, tables_dir), locks)
+    live = live_bookings_history(spark, tables_dir, skip_months=locks.select("period"))
+    merged = periods.merge_bookings(store.deals(), live, locks)
     merged = cut_lineage(merged.select(*MERGED_COLUMNS))
     steps.append(("merge", "ok", merged.count(), "unified bookings rows"))
 

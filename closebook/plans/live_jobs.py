@@ -14,11 +14,11 @@ from closebook.plans import defaults as D
 from closebook.sources.tables import Tables
 
 
-def live_bookings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_bookings_history(spark: SparkSession, tables_dir: str, skip_months: DataFrame | None = None) -> DataFrame:
     """Live bookings over the whole history window (input of the merge and reports)."""
     t = Tables(spark, tables_dir)
     return live.live_bookings(t.opportunities, t.accounts, t.opportunity_periods, t.fx_rates,
-                              D.HISTORY_START, D.HISTORY_END, D.AS_OF)
+                              D.HISTORY_START, D.HISTORY_END, D.AS_OF, skip_months=skip_months)
 
 
 def live_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def flash_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unified bookings (lazy): locked months from their upload, the rest from live."""
     flash = flash_rows(spark, tables_dir)
-    return periods.merge_bookings(flash, live_bookings_history(spark, tables_dir), periods.period_locks(flash))
+    locks = periods.period_locks(flash)
+    live = live_bookings_history(spark, tables_dir, skip_months=locks.select("period"))
+    return periods.merge_bookings(flash, live, locks)
 
 
 def period_lock_update(spark: SparkSession, tables_dir: str) -> DataFrame:
