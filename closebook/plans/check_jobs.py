@@ -197,7 +197,7 @@ def publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what some of the jobs above return; tests compare them.
+# DuckDB statements of what some of the jobs above return; tests compare the jobs with them.
 # ---------------------------------------------------------------------------
 
 _KEPT_DEALS = """

@@ -55,7 +55,7 @@ def live_geo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return; tests compare them.
+# DuckDB statements of what the jobs above return; tests compare the jobs with them.
 # Amounts are converted in integer cents and rate millionths so that rounding is
 # exact half-up, independent of floating point.
 # ---------------------------------------------------------------------------
