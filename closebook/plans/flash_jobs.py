@@ -113,3 +113,15 @@ def bookings_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = BookingsStore(spark, new_workspace(spark, "bookings"))
     ingest_uploads(spark, _sheet_rows(spark, tables_dir), store)
     return store.current().select(*FLASH_COLUMNS)
+
+
+# DuckDB statement of what the header binding returns; tests compare the job with it.
+FLASH_HEADER_BINDING_SQL = r"""
+WITH cells AS (
+  SELECT file, sheet, cells[i] AS c, CAST(i - 1 AS INTEGER) AS position
+  FROM (SELECT file, sheet, cells, generate_subscripts(cells, 1) AS i FROM sheet_rows
+        WHERE row_no = 1 AND sheet IN ('2025 Data', '2026 Data')))
+SELECT file, sheet,
+  regexp_replace(c.text, '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+$', '', 'g') AS header,
+  max(position) AS position
+FROM cells WHERE c IS NOT NULL AND c.text IS NOT NULL GROUP BY ALL"""

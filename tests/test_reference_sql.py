@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from closebook.plans import live_jobs, metrics_jobs, check_jobs
+from closebook.plans import check_jobs, flash_jobs, live_jobs, metrics_jobs
 from tests.helpers import assert_matches_sql, duck
 
 CASES = [
@@ -43,6 +43,7 @@ CASES = [
      metrics_jobs.DEPARTMENT_EXPENSE_ROLLUP_SQL),
     ("arr_cohort_retention", metrics_jobs.arr_cohort_retention, metrics_jobs.ARR_COHORT_RETENTION_SQL),
     ("fx_rate_sensitivity", check_jobs.fx_rate_sensitivity, check_jobs.FX_RATE_SENSITIVITY_SQL),
+    ("flash_header_binding", flash_jobs.flash_header_binding, flash_jobs.FLASH_HEADER_BINDING_SQL),
 ]
 
 
