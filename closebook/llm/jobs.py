@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import host_rules, leaks, length_histogram, line_dedup, token_files
+from closebook.llm import (host_rules, leaks, length_histogram, licenses, line_dedup, near_duplicates, pieces,
+                           resampling, token_files)
 from closebook.llm.encoders import WordEncoder
 from closebook.session import new_workspace
 from closebook.sources.tables import read_table
@@ -26,6 +27,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def target_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that ``labels`` calls good and not toxic."""
+    return read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def resampled_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles those labelled good, and whether resampling keeps it."""
+    docs = _documents(spark, tables_dir)
+    return resampling.fit_resampler(docs, target_ids(spark, tables_dir)).judge(docs).drop("text")
+
+
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base quality measures of each document and whether it and its source are good enough to keep."""
     return host_rules.judge_documents(_documents(spark, tables_dir, "source"))
@@ -47,6 +59,24 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, tables_dir))
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to its text."""
+    encoder = pieces.PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
+    decoded = pieces.decode_pieces(pieces.encode_pieces(_documents(spark, tables_dir), encoder), encoder)
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in documents, and where they begin."""
+    return licenses.find_notices(_documents(spark, tables_dir), licenses.notices(spark))
+
+
 def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files, read them back, and locate and check each document's ids."""
     path = f"{new_workspace(spark, 'tokens')}/documents"

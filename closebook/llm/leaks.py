@@ -145,3 +145,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
                item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """``mark_leaks`` for a benchmark table."""
     return mark_leaks(docs, stored(benchmark_windows(benchmark, item_id, item_text, window), "benchmark-windows"), text)
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with their own columns."""
+    others = [c for c in docs.columns if c != text]
+    packed = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
+    clean = find_leaks(packed, benchmark).where(F.size("hits") == 0)
+    return clean.select(*(F.col("text").alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

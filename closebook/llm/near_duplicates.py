@@ -222,6 +222,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                     F.coalesce("n_classes", F.lit(0)).alias("n_classes")))
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group: that with the smallest id. Rows without an id all stay."""
+    groups = near_duplicate_groups(docs, doc_id, text).where("component_id < doc_id").select(F.col("doc_id").alias(doc_id))
+    first = docs.join(groups, doc_id, "left_anti")
+    return first.where(F.col(doc_id).isNotNull()).dropDuplicates([doc_id]).union(first.where(F.col(doc_id).isNull()))
+
+
 def _remaining(buckets: DataFrame, classes: DataFrame, roots: DataFrame, tested: DataFrame) -> DataFrame:
     """Plausible pairs within a bucket that are in different components and not yet compared."""
     placed = (buckets.join(roots.toDF("class", "root"), "class", "left")
