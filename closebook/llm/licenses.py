@@ -63,7 +63,7 @@ def _signature(shingles: str) -> F.Column:
 
 def find_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, license, contained, first_word``: each notice a document holds, where it is most complete."""
-    known = (_shingles(templates.select("license", "text"), "text").where("shingles IS NOT NULL")
+    known = (stored(_shingles(templates.select("license", "text"), "text"), "license-shingles").where("shingles IS NOT NULL")
              .withColumn("shingles", F.array_distinct("shingles"))
              .withColumn("class", F.floor(F.log2(F.size("shingles"))).cast("int")))
     known = stored(known.withColumn("signature", _signature("shingles")), "license-templates")
@@ -71,7 +71,8 @@ def find_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id",
     # Rows with equal id and text hold the same notices.
     own = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text")).alias("document"), F.col(text).alias("text"))
     vocabulary = known.select("class", F.explode("shingles").alias("shingle")).distinct()
-    matched = (_shingles(own, "text").select("document", F.posexplode("shingles").alias("position", "shingle"))
+    # The outer form keeps Spark from testing for empty arrays first, which would compute them again and again.
+    matched = (_shingles(own, "text").select("document", F.posexplode_outer("shingles").alias("position", "shingle"))
                .join(vocabulary, "shingle"))
     step = F.expr("shiftleft(2, class)")
     at = F.floor(F.col("position") / step)
