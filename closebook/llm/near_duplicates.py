@@ -126,6 +126,13 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(np.array([r.shingle for r in found.select("shingle").collect()], np.int64).view(_U))
 
 
+def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values occur in an ordered array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _buckets(docs: DataFrame) -> DataFrame:
     """``key, class, first`` for each class in a bucket with others; ``first`` is its least class."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
@@ -139,7 +146,7 @@ def _buckets(docs: DataFrame) -> DataFrame:
                     own = class_of(shingles)
                     if len(shingles) and own not in seen:
                         seen.add(own)
-                        keys.append(join_keys(shingles, np.isin(shingles, common.value)))
+                        keys.append(join_keys(shingles, _contains(common.value, shingles)))
                         owners.append(np.full(len(keys[-1]), own))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(owners))], ["key", "class"])
 
