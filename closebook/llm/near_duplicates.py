@@ -10,8 +10,8 @@ uses that bound:
    sets do not share changes one cell at most. If d shingles may differ, then of any d+1 cells
    picked in a common order one must agree (pigeonhole). Classes are joined on those cells.
    The order puts cells of very common shingles last, so shared boilerplate joins few classes.
-3. Within a cell's bucket each class is compared with one representative only. A 1024-bit parity
-   sketch comes first: its Hamming distance never exceeds the number of differing shingles, so
+3. Within a cell's bucket each class is compared with one representative only. A parity sketch
+   of one bit or more per shingle comes first: its Hamming distance never exceeds the number of differing shingles, so
    a pair beyond the bound is discarded unread. The rest are verified on their texts.
 4. Classes of one bucket that are still in different components are then compared with each
    other in the same way, so no link is lost. Groups of copies are connected by then, and are
@@ -35,7 +35,7 @@ from closebook.llm.components import components
 from closebook.llm.words import SPACED_WORDS, Texts, find_words, mix, slices
 
 SHINGLE = 5
-SKETCH_LONGS = 16
+SKETCH_BITS = 1024
 # Very common shingles whose cells are used last. More would only save time.
 COMMON_SHINGLES = 200_000
 
@@ -65,11 +65,20 @@ def class_of(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """1024 bits, of which each shingle flips one."""
-    odd = np.bincount((shingles % _U(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    """A bit for each shingle or more, of which each shingle flips one.
+
+    Widths are powers of four, so a wide sketch folds into a narrower one.
+    """
+    bits = max(SKETCH_BITS, 4 ** (_band(shingles) + 1))
+    odd = np.bincount((shingles % _U(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def _band(shingles: np.ndarray) -> int:
+    """Size band of a set: from 4^band shingles to four times as many."""
+    return max(0, (len(shingles).bit_length() - 1) // 2)
+
+
 def _cells(shingles: np.ndarray, common: np.ndarray, band: int) -> np.ndarray:
     """Join keys of a set in a size band: its first d+1 cells, if d of its shingles may differ."""
     width, needed = 4 ** (band + 1), len(shingles) // 3 + 1
@@ -94,7 +103,7 @@ def join_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     appears in the next.
     """
     n = len(shingles)
-    band = (n.bit_length() - 1) // 2
+    band = _band(shingles)
     keys = _cells(shingles, common, band)
     if 4 * n >= 3 * 4 ** (band + 1):
         keys = np.concatenate((keys, _cells(shingles, common, band + 1)))
@@ -167,8 +176,14 @@ def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _may_link():
     """Whether the sketches differ in no more bits than the sets may differ in shingles."""
-    return F.expr("""7 * aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y) <= n_a + n_b
-                     AND 4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)""")
+    # Sets that may be linked are at most one band apart, so a longer sketch folds in four.
+    bits = """CASE WHEN size(p.long) = size(p.short) THEN p.long[i]
+                   ELSE p.long[i] ^ p.long[i + size(p.short)] ^ p.long[i + 2 * size(p.short)] ^ p.long[i + 3 * size(p.short)] END"""
+    both = """IF(size(sketch_a) <= size(sketch_b), named_struct('short', sketch_a, 'long', sketch_b),
+                 named_struct('short', sketch_b, 'long', sketch_a))"""
+    differing = f"""transform(array({both}), p -> aggregate(sequence(0, size(p.short) - 1), 0,
+                    (n, i) -> n + bit_count(p.short[i] ^ ({bits}))))[0]"""
+    return F.expr(f"IF(4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b), 7 * {differing} <= n_a + n_b, false)")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
