@@ -134,15 +134,12 @@ def arr_cohort_retention(balances: DataFrame) -> DataFrame:
     member_rows = cd.join(cohort_of, "ucid").where(F.col("balance_date") >= F.col("cohort_date"))
     curves = member_rows.groupBy("cohort_date", "balance_date").agg(
         F.count_if(F.col("c") > 0).alias("active_customers"), F.sum("c").cast(ARR_TYPE).alias("arr"))
-    # Every (cohort, later snapshot) pair, members with no rows included: step month by
-    # month from the cohort date to the last snapshot and keep the real snapshot dates.
-    dates = balances.select("balance_date").distinct()
-    last_date = F.lit(dates.agg(F.max("balance_date")).first()[0])
-    grid = sizes.select(
-        "cohort_date", "cohort_customers",
-        F.explode(F.sequence(F.lit(0), F.months_between(last_date, "cohort_date").cast("int"))).alias("k"),
-    ).select("cohort_date", "cohort_customers", F.last_day(F.add_months("cohort_date", F.col("k"))).alias("balance_date"))
-    grid = grid.join(F.broadcast(dates), "balance_date", "left_semi")
+    # Every (cohort, later snapshot) pair, members with no rows included. There is one date
+    # per snapshot, so the list stays short.
+    dates = [r.balance_date for r in balances.select("balance_date").distinct().collect()]
+    snapshots = F.array(*map(F.lit, dates)).cast("array<date>")
+    grid = sizes.select("cohort_date", "cohort_customers", F.explode(
+        F.filter(snapshots, lambda d: d >= F.col("cohort_date"))).alias("balance_date"))
     out = grid.join(curves, ["cohort_date", "balance_date"], "left")
     return out.select(
         "cohort_date", "balance_date",

@@ -9,6 +9,8 @@ writes the exact persisted data it checked — or raises, naming the failed chec
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def reconcile(actual: DataFrame, control: DataFrame, keys: list[str], measure: s
         diff = diff.cast(difference_type)
     passed = F.coalesce(
         F.col(actual_name).isNotNull() & F.col(control_name).isNotNull()
-        & (F.abs(F.col(actual_name) - F.col(control_name)) <= F.lit(tolerance) * F.abs(F.col(control_name))),
+        & (F.abs(F.col(actual_name) - F.col(control_name)) <= F.lit(Decimal(str(tolerance))) * F.abs(F.col(control_name))),
         F.lit(False),
     )
     key_cols = [F.coalesce(F.col(f"_a_{k}"), F.col(f"_c_{k}")).alias(k) for k in keys]

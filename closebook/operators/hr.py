@@ -99,9 +99,8 @@ def attrition_by_month(spark: SparkSession, employees: DataFrame, first_month: d
 
 def employee_data_issues(employees: DataFrame, departments: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per employment row and each data issue that makes headcount unreliable."""
-    from closebook.session import bounded_broadcast
-
-    known = bounded_broadcast(departments.select(F.col("department_id").alias("_dept"), F.lit(True).alias("_known")))
+    
+    known = departments.select(F.col("department_id").alias("_dept"), F.lit(True).alias("_known"))
     rows = employees.join(known, F.col("department_id") == F.col("_dept"), "left")
     issues = F.array(
         F.when(F.col("hire_date").isNull(), F.lit("missing_hire_date")),
@@ -121,9 +120,8 @@ def headcount_by_function(employees: DataFrame, department_groups: DataFrame, fi
     department (small, broadcast after a size check). Employees with no or an unknown
     department count in no group. Month ends with no such employee give no row.
     """
-    from closebook.session import bounded_broadcast
-
-    groups_df = bounded_broadcast(department_groups.where(F.col("effective_function_group").isin(list(groups))))
+    
+    groups_df = department_groups.where(F.col("effective_function_group").isin(list(groups)))
     rows = employees.select("employee_id", "hire_date", "termination_date", "department_id").join(
         groups_df, "department_id")
     active = active_month_ends(rows, first_month, last_month)

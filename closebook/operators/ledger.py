@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.session import bounded_broadcast, cut_lineage
+from closebook.session import cut_lineage
 
 MONEY_SUM = "decimal(28,2)"
 SM_GROUPS = ("Sales", "Marketing")
@@ -29,7 +29,7 @@ def _nodes(departments: DataFrame) -> DataFrame:
 
 def department_closure(departments: DataFrame) -> DataFrame:
     """``(department_id, ancestor_id, steps, ancestor_group)`` for every ancestor, self included."""
-    nodes = bounded_broadcast(_nodes(departments))
+    nodes = _nodes(departments)
     frontier = nodes.select("department_id", F.col("department_id").alias("ancestor_id"), F.lit(0).alias("steps"))
     frontier = cut_lineage(frontier)
     levels = [frontier]
@@ -69,7 +69,7 @@ def sm_expense(ledger: DataFrame, departments: DataFrame) -> DataFrame:
     groups = department_rollup(department_closure(departments)).select("department_id", "effective_function_group")
     lines = posted_lines(ledger, ("posting_period", "department_id", "amount"))
     per_dept = lines.groupBy("posting_period", "department_id").agg(F.sum("amount").alias("amount"))
-    joined = per_dept.join(bounded_broadcast(groups), "department_id", "left")
+    joined = per_dept.join(groups, "department_id", "left")
     fg = F.col("effective_function_group")
 
     def total(group: str):
@@ -85,8 +85,8 @@ def department_expense_rollup(ledger: DataFrame, departments: DataFrame) -> Data
     closure = department_closure(departments).select("department_id", "ancestor_id")
     lines = posted_lines(ledger, ("posting_period", "department_id", "amount"))
     own = lines.groupBy("posting_period", "department_id").agg(F.sum("amount").alias("own"))
-    own = own.join(bounded_broadcast(departments.select("department_id")), "department_id", "left_semi")
-    spread = own.join(bounded_broadcast(closure), "department_id")
+    own = own.join(departments.select("department_id"), "department_id", "left_semi")
+    spread = own.join(closure, "department_id")
     rolled = spread.groupBy("posting_period", F.col("ancestor_id").alias("department_id")).agg(
         F.sum("own").cast(MONEY_SUM).alias("rollup_amount"))
     out = rolled.join(own, ["posting_period", "department_id"], "left")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from closebook.config import LiveConfig, PRODUCTS
 from closebook.functions import classify, money
 from closebook.schemas import AMOUNT_TYPE, LIVE_COLUMNS, conform
-from closebook.session import bounded_broadcast
 
 DateLike = dt.date | str | Column
 
@@ -92,7 +91,7 @@ def with_fx(deals: DataFrame, fx_rates: DataFrame) -> DataFrame:
     rates for one month give the deal twice. Adds ``rate_month``, ``rate``,
     ``fx_rate`` and ``fx_divisor``.
     """
-    rates = bounded_broadcast(monthly_rates(fx_rates))
+    rates = monthly_rates(fx_rates)
     joined = deals.withColumn("rate_month", F.trunc("close_date", "MM")).join(
         rates,
         (F.col("currency") == F.col("rate_currency")) & (F.col("rate_month") == F.col("rate_start")),

@@ -90,7 +90,7 @@ class BookingsStore:
 
     def write_uploads(self, deals: DataFrame) -> None:
         """Store deal rows of one or more uploads, replacing only those uploads' partitions."""
-        rows = spread_for_write(conform(deals, FLASH_COLUMNS), ["upload_id", "period"], ["file", "opp_id", "uoid"])
+        rows = spread_for_write(conform(deals, FLASH_COLUMNS), ["upload_id", "period"])
         (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("upload_id", "period").parquet(self.deals_path))

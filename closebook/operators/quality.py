@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from closebook.config import LiveConfig
 from closebook.functions import money
 from closebook.operators import live
-from closebook.session import bounded_broadcast
 
 
 def orphan_deals(opportunities: DataFrame, accounts: DataFrame, start, end, as_of,
@@ -118,7 +117,7 @@ def fx_issues(opportunities: DataFrame, accounts: DataFrame, fx_rates: DataFrame
     deals = live.kept_deals(opportunities, accounts, start, end, as_of).where(F.col("currency") != "USD")
     groups = deals.groupBy("currency", F.trunc("close_date", "MM").alias("rate_month")).agg(
         F.count_distinct("opp_id").alias("deals"))
-    stats = bounded_broadcast(_rate_month_stats(fx_rates))
+    stats = _rate_month_stats(fx_rates)
     joined = groups.join(stats, (F.col("currency") == F.col("r_currency")) & (F.col("rate_month") == F.col("r_month")),
                          "left")
     def n(c):
@@ -151,7 +150,7 @@ def fx_rate_sensitivity(opportunities: DataFrame, accounts: DataFrame, fx_rates:
         F.count_if("rate_matched").alias("matches"), F.max("rate").alias("close_rate"))
     single = per_deal.where((F.col("matches") == 1) & F.col("close_rate").isNotNull() & (F.col("close_rate") != 0))
     one_rate = deals.join(single, "opp_id")
-    rates = bounded_broadcast(latest_rates(fx_rates, as_of))
+    rates = latest_rates(fx_rates, as_of)
     rows = one_rate.join(rates, "currency", "left")
     native = money.native_total(live.NATIVE_AMOUNTS)
     out = rows.groupBy(F.trunc("close_date", "MM").alias("period"), "currency").agg(

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.config import PRODUCTS, SINGLE_PRODUCTS
-from closebook.session import bounded_broadcast
 
 
 def closed(df: DataFrame, won_only: bool = True) -> DataFrame:
@@ -78,7 +77,7 @@ def acv_by_product_family(df: DataFrame, mapping: DataFrame, won_only: bool = Tr
     monthly = closed(df, won_only).groupBy("period").agg(*[F.sum(c).alias(k) for k, c in amounts.items()])
     entries = F.array(*[F.struct(F.lit(k).alias("product_key"), F.col(k).alias("amount")) for k in amounts])
     long = monthly.select("period", F.inline(entries))
-    fam = bounded_broadcast(mapping.select("product_key", "product_family"))
+    fam = mapping.select("product_key", "product_family")
     joined = long.join(fam, "product_key", "left")
     return joined.groupBy("period", F.coalesce("product_family", F.lit("Unmapped")).alias("product_family")).agg(
         F.sum("amount").cast("decimal(38,6)").alias("amount"),

@@ -99,7 +99,9 @@ def _locked_month(spark, tables_dir):
     m = checks.latest_locked_period(locks)
     t = Tables(spark, tables_dir)
     live_month = live.live_bookings(t.opportunities, t.accounts, t.opportunity_periods, t.fx_rates,
-                                    m, None, D.AS_OF)
+                                    m or D.OPEN_MONTH_START, None, D.AS_OF)
+    if m is None:  # nothing is locked, so nothing is compared
+        live_month = live_month.limit(0)
     return flash_df, locks, m, checks.winning_rows(flash_df, locks, m), live_month
 
 
@@ -133,8 +135,6 @@ def run_checks(spark: SparkSession, tables_dir: str, merged: DataFrame) -> DataF
     unlocked = present.join(locks.select("period"), "period", "left_anti")
     issues = quality.fx_issues(t.opportunities, t.accounts, t.fx_rates, D.HISTORY_START, D.HISTORY_END, D.AS_OF)
     fx_fail = issues.join(unlocked.withColumnRenamed("period", "rate_month"), "rate_month", "left_semi")
-    live_month = live.live_bookings(t.opportunities, t.accounts, t.opportunity_periods, t.fx_rates, m, None, D.AS_OF)
-    lvf = checks.live_vs_flash(from_flash.where(F.col("period") == F.lit(m)), live_month, m)
     sources = merged.groupBy("period").agg(F.count_distinct("data_source").alias("n"))
     catalog = flash.file_catalog(t.sheet_rows, INGEST)
     winning_files = catalog.join(locks.select("upload_id").distinct(), "upload_id", "left_semi")
@@ -145,10 +145,13 @@ def run_checks(spark: SparkSession, tables_dir: str, merged: DataFrame) -> DataF
     parts = [
         tagged("fx_rates", fx_fail, F.lit(True), False),
         tagged("fx_rates", unlocked, F.lit(False), True),
-        tagged("live_vs_flash", lvf, ~F.col("passed"), True),
         tagged("single_source", sources, F.col("n") > 1, True),
         tagged("loaded_files", winning_files, F.col("status") != "loaded", True),
     ]
+    if m is not None:  # without a locked month the check examines nothing, and so fails
+        live_month = live.live_bookings(t.opportunities, t.accounts, t.opportunity_periods, t.fx_rates, m, None, D.AS_OF)
+        lvf = checks.live_vs_flash(from_flash.where(F.col("period") == F.lit(m)), live_month, m)
+        parts.append(tagged("live_vs_flash", lvf, ~F.col("passed"), True))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -37,7 +37,7 @@ def period_lock_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unify bookings and store them partitioned by month; return the stored table."""
     path = f"{new_workspace(spark, 'merged')}/bookings"
-    merged = spread_for_write(merged_frame(spark, tables_dir), ["period"], ["opp_id", "uoid", "file", "close_date"])
+    merged = spread_for_write(merged_frame(spark, tables_dir), ["period"])
     merged.write.partitionBy("period").parquet(path)
     return conform(spark.read.parquet(path), MERGED_COLUMNS)
 

@@ -1,15 +1,10 @@
-"""Session-level helpers: shared storage for written tables and guarded broadcasts."""
+"""Session-level helpers: shared storage for written tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension we hint as a broadcast. Above it, the join falls back to a
-# shuffle join (and AQE may still pick a broadcast from runtime sizes).
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,29 +29,12 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/closebook/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` as a broadcast side only after checking that it is small.
-
-    The check is one cheap count over a dimension table. A side above the bound is
-    returned unhinted and joins by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Tasks a partitioned write may use per partition value; bounds files per partition
-# while spreading a partition value that holds a large share of the rows.
-WRITE_SPREAD = 32
-
-
-def spread_for_write(df: DataFrame, keys: list[str], columns: list[str], spread: int = WRITE_SPREAD) -> DataFrame:
-    """Shuffle ``df`` so each ``keys`` value is written by at most ``spread`` tasks.
+def spread_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather the rows of each ``keys`` value for writing, and split values with very many rows.
 
-    Hashing ``columns`` salts the partitioning, so one hot key (say, a month with a third
-    of the rows) is split over ``spread`` tasks instead of landing on a single one.
+    Spark chooses the tasks from measured sizes, so files are neither tiny nor written by one task.
     """
-    salt = F.pmod(F.xxhash64(*columns), F.lit(spread))
-    return df.repartition(*[F.col(k) for k in keys], salt)
+    return df.hint("rebalance", *keys)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -33,8 +33,6 @@ SHEET_ROWS_SCHEMA = (
     "file string, upload_id bigint, modified_at timestamp, sheet string, row_no int, "
     "cells array<struct<kind:string,text:string>>"
 )
-# Largest total uncompressed size accepted for one workbook (guards against zip bombs).
-MAX_UNCOMPRESSED_BYTES = 1 << 30
 BATCH_ROWS = 4096
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -148,8 +146,6 @@ def _cell(c: ET.Element, strings: list[str], date_styles: set[int], date1904: bo
 def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list]]:
     """Yield ``(sheet, row_no, cells)`` for every row of every sheet, skipped rows included."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        if sum(i.file_size for i in zf.infolist()) > MAX_UNCOMPRESSED_BYTES:
-            raise ValueError("workbook too large when uncompressed")
         strings = _shared_strings(zf)
         date_styles = _date_styles(zf)
         sheets, date1904 = _sheets(zf)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.operators import ledger
-from closebook.session import bounded_broadcast
 from closebook.streaming.versioned import read_latest, write_version
 
 
@@ -26,7 +25,7 @@ def start_sm_expense(lines: DataFrame, departments: DataFrame, output: str, chec
         "department_id", "effective_function_group")
     posted = lines.where(F.col("is_posting") == F.lit(True)).select(
         "line_id", "posting_period", "department_id", "amount").dropDuplicates(["line_id"])
-    joined = posted.join(bounded_broadcast(groups), "department_id", "left")
+    joined = posted.join(groups, "department_id", "left")
     fg = F.col("effective_function_group")
     agg = joined.groupBy(F.col("posting_period").alias("period")).agg(
         F.sum(F.when(fg == "Sales", F.col("amount"))).alias("sales"),

@@ -14,13 +14,16 @@ from pyspark.sql.utils import AnalysisException
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={int(version)}")
+    """Write a version, then note that it is complete: an empty one leaves no rows to find it by."""
+    root = root.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{root}/version={int(version)}")
+    df.sparkSession.range(1).write.mode("overwrite").parquet(f"{root}-complete/version={int(version)}")
 
 
 def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest version (optionally the newest one below ``before``), or None."""
     try:
-        versions = spark.read.parquet(root)
+        versions = spark.read.parquet(f"{root.rstrip('/')}-complete")
     except AnalysisException:
         return None
     if before is not None:
@@ -28,7 +31,7 @@ def read_latest(spark: SparkSession, root: str, before: int | None = None) -> Da
     newest = versions.agg(F.max("version")).first()[0]
     if newest is None:
         return None
-    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+    return spark.read.parquet(f"{root.rstrip('/')}/version={newest}")
 
 
 def stream_glob(path: str) -> str:
