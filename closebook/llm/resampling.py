@@ -7,7 +7,8 @@ noise and taking the k greatest keys draws k documents without replacement, in p
 their weights.
 
 k follows from labelled target texts that the model has not seen: it is the number of documents
-at least as likely as all but ``TARGET_LOSS`` of them. Without labels every document is kept.
+at least as likely as all but ``TARGET_LOSS`` of them, or with no n-gram that speaks against them.
+Without labels every document is kept.
 
 A missing or empty text has weight zero. Repeated rows get equal keys and stay or go together,
 as do ties at the k-th key. An empty table gives an empty result.
@@ -145,5 +146,5 @@ def fit_resampler(docs: DataFrame, target_ids: DataFrame, doc_id: str = "doc_id"
     limit = unseen.agg(F.percentile("log_weight", F.lit(TARGET_LOSS))).first()[0]
     if limit is None:
         return Resampler(ratios, float("-inf"))
-    k = weights.where(F.col("log_weight") >= limit).count()
+    k = weights.where(F.col("log_weight") >= min(limit, 0.0)).count()
     return Resampler(ratios, kth_greatest(weights.select(sample_key("log_weight", "doc_id").alias("key")), k))
