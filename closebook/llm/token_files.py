@@ -84,7 +84,8 @@ def read_starts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the files with ``start``, the tokens of all documents before them."""
-    return (spark.read.parquet(path).join(read_starts(spark, path), "part")
+    starts = F.broadcast(read_starts(spark, path))  # one row for each task that wrote
+    return (spark.read.parquet(path).join(starts, "part")
             .withColumn("start", F.col("part_start") + F.col("start_in_part"))
             .drop("part", "part_start", "start_in_part"))
 

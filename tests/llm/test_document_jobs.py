@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -132,7 +133,8 @@ def vocabulary():
 
 
 def test_token_files(spark, make_docs, odd_texts, sample, vocabulary, tmp_path):
-    texts = odd_texts + sample + ["it's a <|endoftext|> b\x1cc'd  ... ,x9y"]
+    latin = "".join(map(chr, range(256))) + "'sdtmvel" * 20  # made up: every mix of letters, digits and signs
+    texts = odd_texts + sample + ["it's a <|endoftext|> b\x1cc'd  ... ,x9y", "".join(random.Random(4).choices(latin, k=20_000))]
     ids = list(range(len(texts)))[::-1]
     path = str(tmp_path / "tokens")
     token_files.write_tokens(token_files.encode_documents(make_docs(texts, ids), WordEncoder(vocabulary)), path)
