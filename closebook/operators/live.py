@@ -121,16 +121,17 @@ def live_bookings(opportunities: DataFrame, accounts: DataFrame, period_values:
 
     Unordered; see :func:`order_deals`. Each matched rate row gives one output row.
     ``skip_months`` (a ``period`` column of month starts, such as the locked months) drops
-    those months right after the deal filters, before any aggregation or rate join, so a
+    those months' deals first, before any aggregation or rate join, so a
     merge only builds the months it will use. It has one row per month and is broadcast.
     """
-    deals = kept_deals(opportunities, accounts, start, end, as_of, cfg)
     if skip_months is not None:
         skip = F.broadcast(skip_months.select(F.col("period").alias("_skip_month")))
-        deals = deals.join(skip, F.trunc("close_date", "MM") == F.col("_skip_month"), "left_anti")
+        opportunities = opportunities.join(skip, F.trunc("close_date", "MM") == F.col("_skip_month"), "left_anti")
+    deals = kept_deals(opportunities, accounts, start, end, as_of, cfg)
     # Only the kept deals' period rows are aggregated: a one-month build never
     # aggregates the whole contract-period history.
-    relevant = period_values.join(deals.select("opp_id"), "opp_id", "left_semi")
+    closed = opportunities.where(closed_deal_filter(start, end, as_of, cfg)).select("opp_id")
+    relevant = period_values.join(closed, "opp_id", "left_semi")
     deals = deals.join(first_period_values(relevant), "opp_id", "left")
     deals = with_fx(deals, fx_rates)
     # The 34 conversions are written as SQL text: one expression string per column keeps

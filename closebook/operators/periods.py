@@ -5,14 +5,14 @@ month comes from the live CRM build. Months never mix sources.
 
 Storage layout under a store root (all on the shared filesystem)::
 
-    deals/upload_id=<U>/period=<P>/   each upload's deal rows, written once per upload
-    locks/version=<N>/                the whole lock table, one new version per update
-    audit/upload_id=<U>/              per-file audit rows of each ingested upload
+    deals/upload_id=<U>/file_key=<F>/period=<P>/   the deal rows of each file of an upload
+    locks/version=<N>/                             the whole lock table, one new version per update
+    audit/upload_id=<U>/file_key=<F>/              the audit row of each ingested file
 
 An upload's rows are written before the lock table is switched, and readers resolve
 the current rows through the newest lock version, so a reader never sees a month
-half replaced. Rewriting an upload replaces only its own partition (dynamic partition
-overwrite), so replaying an upload changes nothing.
+half replaced. Writing a file replaces only its own partitions (dynamic partition
+overwrite), so the files of an upload may arrive separately, and replays change nothing.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ def period_locks(deals: DataFrame) -> DataFrame:
     ).select(*LOCK_COLUMNS)
 
 
+def known_locks(locks: DataFrame) -> DataFrame:
+    """The same locks, computed now, as constants in later plans; there is one row per month."""
+    return locks.sparkSession.createDataFrame(locks.toArrow())
+
+
 def update_locks(locks: DataFrame | None, deals: DataFrame) -> DataFrame:
     """Locks after adding uploads: a month switches only to a larger upload_id."""
     new = period_locks(deals)
@@ -89,15 +94,15 @@ class BookingsStore:
             return None
 
     def write_uploads(self, deals: DataFrame) -> None:
-        """Store deal rows of one or more uploads, replacing only those uploads' partitions."""
-        rows = spread_for_write(conform(deals, FLASH_COLUMNS), ["upload_id", "period"])
+        """Store deal rows of one or more files, replacing only those files' partitions."""
+        keys = ["upload_id", "file_key", "period"]
+        rows = spread_for_write(_with_file_key(conform(deals, FLASH_COLUMNS)), keys)
         (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("upload_id", "period").parquet(self.deals_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(self.deals_path))
 
     def write_audit(self, audit: DataFrame) -> None:
-        (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("upload_id").parquet(self.audit_path))
+        (_with_file_key(audit).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("upload_id", "file_key").parquet(self.audit_path))
 
     def locks(self) -> DataFrame | None:
         """The newest complete lock table, or None before the first upload."""
@@ -142,6 +147,11 @@ class BookingsStore:
         return locked_rows(self.deals(), locks)
 
 
+def _with_file_key(df: DataFrame) -> DataFrame:
+    """Add the folder name of each row's file, whose own name may hold any characters."""
+    return df.withColumn("file_key", F.concat(F.lit("f"), F.md5(F.col("file").cast("binary"))))
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Evaluate a small frame before the table it was read from is overwritten."""
     return df.checkpoint(eager=True)

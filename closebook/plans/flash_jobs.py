@@ -22,9 +22,13 @@ def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).sheet_rows
 
 
-def loaded_deals(spark: SparkSession, tables_dir: str, cfg: FlashConfig = INGEST) -> DataFrame:
-    """Deal rows of every upload file that passes validation (with ``row_no``)."""
-    return flash.flash_deals(_sheet_rows(spark, tables_dir), D.FLASH_CUTOFF, cfg)
+def loaded_deals(spark: SparkSession, tables_dir: str, cfg: FlashConfig = INGEST,
+                 uploads: list[int] | None = None) -> DataFrame:
+    """Deal rows of every upload file that passes validation (with ``row_no``), or of some uploads."""
+    rows = _sheet_rows(spark, tables_dir)
+    if uploads is not None:
+        rows = rows.where(F.col("upload_id").isin(uploads))
+    return flash.flash_deals(rows, D.FLASH_CUTOFF, cfg)
 
 
 def flash_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,14 @@ def flash_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unified bookings (lazy): locked months from their upload, the rest from live."""
-    flash = flash_rows(spark, tables_dir)
-    locks = periods.period_locks(flash)
+    """Unified bookings: locked months from their upload, the rest from live.
+
+    The locks, one row per month, are computed first. The bookings, which are lazy, then read
+    the rows of winning uploads only.
+    """
+    locks = periods.known_locks(periods.period_locks(flash_rows(spark, tables_dir)))
+    winners = [row.upload_id for row in locks.select("upload_id").distinct().collect()]
+    flash = loaded_deals(spark, tables_dir, uploads=winners).select(*FLASH_COLUMNS)
     live = live_bookings_history(spark, tables_dir, skip_months=locks.select("period"))
     return periods.merge_bookings(flash, live, locks)
 

@@ -60,6 +60,13 @@ def test_acv_by_geo_and_order(spark, small_dir, expected_merged):
     assert keys == sorted(keys)
 
 
+def test_rollups_parse_winning_uploads_only(spark, small_dir, expected_merged):
+    _, locks = expected_merged
+    plan = merge_jobs.acv_by_geo(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("Relation [file") <= 6
+    assert all(str(upload) in plan for upload in set(locks.values()))
+
+
 def test_acv_by_product_has_every_product_each_month(spark, small_dir, expected_merged):
     rows, _ = expected_merged
     won = [r for r in rows if r["is_closed_won"]]
@@ -131,6 +138,20 @@ def test_restatement_replaces_whole_months_and_is_idempotent(spark, small_dir, t
     deals.unpersist()
 
 
+def test_files_of_one_upload_arrive_separately(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/sheet_rows.parquet")
+    newest = rows.where(F.col("upload_id") == rows.agg(F.max("upload_id")).first()[0]).persist()
+    files = sorted(r.file for r in newest.select("file").distinct().collect())
+    assert len(files) > 1
+    whole, parts = (periods.BookingsStore(spark, str(tmp_path / name)) for name in ("whole", "parts"))
+    want_audit = flash_jobs.ingest_uploads(spark, newest, whole).collect()
+    for name in files + files[:1]:
+        audit = flash_jobs.ingest_uploads(spark, newest.where(F.col("file") == name), parts)
+    assert_same_rows(parts.current(), [tuple(r) for r in whole.current().collect()])
+    assert sorted(map(repr, audit.collect())) == sorted(map(repr, want_audit))
+    newest.unpersist()
+
+
 def _sum_by(rows, keys, value="total_acv_usd"):
     out = collections.defaultdict(lambda: Decimal(0))
     for r in rows:
