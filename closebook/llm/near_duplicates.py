@@ -9,7 +9,8 @@ uses that bound:
    the class's size band. A cell holds the XOR of its shingles' hashes, so each shingle that two
    sets do not share changes one cell at most. If d shingles may differ, then of any d+1 cells
    picked in a common order one must agree (pigeonhole). Classes are joined on those cells.
-   The order puts cells of very common shingles last, so shared boilerplate joins few classes.
+   The order puts cells of common shingles last, the most frequent at the very end, so shared
+   boilerplate joins few classes.
 3. Within a cell's bucket each class is compared with one representative only. A parity sketch
    of one bit or more per shingle comes first: its Hamming distance never exceeds the number of differing shingles, so
    a pair beyond the bound is discarded unread. The rest are verified on their texts.
@@ -38,6 +39,8 @@ SHINGLE = 5
 SKETCH_BITS = 1024
 # Very common shingles whose cells are used last. More would only save time.
 COMMON_SHINGLES = 200_000
+# Frequencies are ranked from 1 up to here, rare shingles as 0; cells without a shingle come last.
+EMPTY_RANK = 63
 
 _U = np.uint64
 
@@ -79,34 +82,37 @@ def _band(shingles: np.ndarray) -> int:
     return max(0, (len(shingles).bit_length() - 1) // 2)
 
 
-def _cells(shingles: np.ndarray, common: np.ndarray, band: int) -> np.ndarray:
-    """Join keys of a set in a size band: its first d+1 cells, if d of its shingles may differ."""
+def _cells(shingles: np.ndarray, ranks: np.ndarray, band: int) -> np.ndarray:
+    """Join keys of a set in a size band: its first d+1 cells, if d of its shingles may differ.
+
+    The top six bits of a key hold the rank of its rarest shingle, so keys sort by rank.
+    """
     width, needed = 4 ** (band + 1), len(shingles) // 3 + 1
     cell = (mix(shingles) % _U(width)).astype(np.int64)
     order = np.argsort(cell)
     starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
     index = cell[order][starts]
     value = np.bitwise_xor.reduceat(shingles[order], starts)
-    last = np.logical_and.reduceat(common[order], starts)
+    rank = np.minimum.reduceat(ranks[order], starts)
     salt = mix(np.array([band + 1], _U))
-    keys = mix(value + mix(index.astype(_U) ^ salt)) >> _U(2) | last.astype(_U) << _U(62)
+    keys = mix(value + mix(index.astype(_U) ^ salt)) >> _U(6) | rank.astype(_U) << _U(58)
     if len(keys) < needed:  # empty cells agree too, but say little, so they come at the very end
         empty = np.setdiff1d(np.arange(width), index).astype(_U)
-        keys = np.concatenate((keys, mix(mix(empty ^ salt)) >> _U(2) | _U(3) << _U(62)))
+        keys = np.concatenate((keys, mix(mix(empty ^ salt)) >> _U(6) | _U(EMPTY_RANK) << _U(58)))
     return np.partition(keys, needed - 1)[:needed] if needed < len(keys) else keys
 
 
-def join_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Keys of which any two linked sets share one.
+def join_keys(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Keys of which any two linked sets share one, given each shingle's frequency rank.
 
     A pair meets in the band of its larger set, so a set near the upper end of its band also
     appears in the next.
     """
     n = len(shingles)
     band = _band(shingles)
-    keys = _cells(shingles, common, band)
+    keys = _cells(shingles, ranks, band)
     if 4 * n >= 3 * 4 ** (band + 1):
-        keys = np.concatenate((keys, _cells(shingles, common, band + 1)))
+        keys = np.concatenate((keys, _cells(shingles, ranks, band + 1)))
     return keys.view(np.int64)
 
 
@@ -120,8 +126,11 @@ def _members(docs: DataFrame) -> DataFrame:
     return add_from_text(docs, "text", "n_shingles long, class long, sketch array<long>", describe).drop("text")
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that stand out in some batch of documents, the most frequent first; at most COMMON_SHINGLES."""
+def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand out in some batch of documents, in order, and their ranks by frequency.
+
+    Only the COMMON_SHINGLES most frequent are returned.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [x for _, texts in slices(batch.column(0)) for x in shingle_sets(texts)]
@@ -132,14 +141,21 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
 
     found = (docs.select("text").mapInArrow(count, "shingle long, times long")
              .groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES))
-    return np.sort(np.array([r.shingle for r in found.select("shingle").collect()], np.int64).view(_U))
+    rows = found.collect()
+    shingles = np.array([r.shingle for r in rows], np.int64).view(_U)
+    # Three ranks for every fourfold frequency.
+    ranks = np.minimum(1 + 1.5 * np.log2(np.array([r.times for r in rows], float)), EMPTY_RANK - 1).astype(np.uint8)
+    order = np.argsort(shingles)
+    return shingles[order], ranks[order]
 
 
-def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values occur in an ordered array."""
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+def _ranks(common: tuple[np.ndarray, np.ndarray], shingles: np.ndarray) -> np.ndarray:
+    """Frequency rank of each shingle, 0 for those that are not common."""
+    known, ranks = common
+    if not len(known):
+        return np.zeros(len(shingles), np.uint8)
+    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    return np.where(known[at] == shingles, ranks[at], np.uint8(0))
 
 
 def _buckets(docs: DataFrame) -> DataFrame:
@@ -155,7 +171,7 @@ def _buckets(docs: DataFrame) -> DataFrame:
                     own = class_of(shingles)
                     if len(shingles) and own not in seen:
                         seen.add(own)
-                        keys.append(join_keys(shingles, _contains(common.value, shingles)))
+                        keys.append(join_keys(shingles, _ranks(common.value, shingles)))
                         owners.append(np.full(len(keys[-1]), own))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(owners))], ["key", "class"])
 
@@ -181,8 +197,12 @@ def _may_link():
                    ELSE p.long[i] ^ p.long[i + size(p.short)] ^ p.long[i + 2 * size(p.short)] ^ p.long[i + 3 * size(p.short)] END"""
     both = """IF(size(sketch_a) <= size(sketch_b), named_struct('short', sketch_a, 'long', sketch_b),
                  named_struct('short', sketch_b, 'long', sketch_a))"""
-    differing = f"""transform(array({both}), p -> aggregate(sequence(0, size(p.short) - 1), 0,
-                    (n, i) -> n + bit_count(p.short[i] ^ ({bits}))))[0]"""
+    folded = f"""transform(array({both}), p -> aggregate(sequence(0, size(p.short) - 1), 0,
+                 (n, i) -> n + bit_count(p.short[i] ^ ({bits}))))[0]"""
+    # Most sketches have the least width. Spark compiles their comparison if it is written out.
+    least = SKETCH_BITS // 64
+    plain = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(least))
+    differing = f"IF(size(sketch_a) = {least} AND size(sketch_b) = {least}, {plain}, {folded})"
     return F.expr(f"IF(4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b), 7 * {differing} <= n_a + n_b, false)")
 
 
