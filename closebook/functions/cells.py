@@ -37,6 +37,10 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
 
 
+#: A finite decimal number of any size, with or without an exponent.
+DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def truthy_sql(c: str) -> str:
     """False for an empty cell, empty text, a numeric zero or a boolean false."""
     return (
@@ -73,7 +77,7 @@ def unreadable_amount_sql(c: str) -> str:
     """A non-empty cell whose text is not a finite decimal number (booleans excepted)."""
     return (
         f"coalesce({c} IS NOT NULL AND {c}.text IS NOT NULL AND {c}.text <> '' AND {c}.kind <> 'boolean'"
-        f" AND try_cast({strip_sql(c + '.text')} AS {AMOUNT_TYPE}) IS NULL, false)"
+        f" AND NOT {strip_sql(c + '.text')} RLIKE {sql_string(DECIMAL_NUMBER)}, false)"
     )
 
 

@@ -102,10 +102,14 @@ def _sheets(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], bool]:
 
 
 def _serial_to_text(value: str, date1904: bool) -> str | None:
+    """Date and time of a serial number, or None if it stands for no day of the calendar."""
     try:
-        serial = float(value)
-    except ValueError:
+        return _moment_text(float(value), date1904)
+    except (ValueError, OverflowError):
         return None
+
+
+def _moment_text(serial: float, date1904: bool) -> str:
     if date1904:
         base = dt.datetime(1904, 1, 1)
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 from decimal import Decimal
 
+from closebook.functions.cells import is_unreadable_amount
 from closebook.config import AMOUNT_FIELDS, DATE_FIELDS, PRODUCT_AMOUNT_FIELDS, field_headers
 from closebook.plans import flash_jobs
 from closebook.schemas import FLASH_COLUMNS
@@ -83,3 +84,10 @@ def test_total_check_and_duplicates(spark, small_dir):
     dupes = [(f, o, len(v), len(set(v)) == 1) for (f, o), v in groups.items() if len(v) > 1]
     assert dupes
     assert_same_rows(flash_jobs.flash_duplicate_deals(spark, small_dir), dupes)
+
+
+def test_amounts_of_any_size_are_readable(spark):
+    texts = ["1e15", " 123456789012345678 ", "-.5", "7.", "1,5", "nan", "1d"]
+    cells = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr(
+        "text", "named_struct('kind', 'text', 'text', text) AS cell")
+    assert {r.text for r in cells.where(is_unreadable_amount("cell")).collect()} == {"1,5", "nan", "1d"}

@@ -56,3 +56,5 @@ def test_date_serials_in_both_systems():
     assert _serial_to_text("45688.5", False) == "2025-01-31 12:00:00"
     assert _serial_to_text("0", True) == "1904-01-01"
     assert _serial_to_text("59", False) == "1900-02-28"
+    assert _serial_to_text("99999999", False) is None
+    assert _serial_to_text("inf", False) is None
