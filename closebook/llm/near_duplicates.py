@@ -178,9 +178,9 @@ def _buckets(docs: DataFrame) -> DataFrame:
     own = "PARTITION BY key ORDER BY class"
     return (docs.select("text").mapInArrow(emit, "key long, class long")
             .selectExpr("key", "class", f"first(class) OVER ({own} ROWS UNBOUNDED PRECEDING) AS first",
-                        f"lag(class) OVER ({own}) AS previous", f"lead(class) OVER ({own}) AS next")
-            .where("first <> class OR next <> class").where("previous IS NULL OR previous <> class")
-            .select("key", "class", "first"))
+                        f"lead(class) OVER ({own}) AS next")
+            # The last row of each class stays, unless the bucket holds no other class.
+            .where("coalesce(next, first) <> class").select("key", "class", "first"))
 
 
 def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -64,6 +64,18 @@ def test_groups_match_all_pairs(make_docs, odd_texts):
     assert 50 < len(set(want)) < len(texts) - 100
 
 
+def test_copies_in_other_partitions_hide_no_link(make_docs):
+    """Of a copied text and two truncated versions, only the two versions are linked."""
+    texts = []
+    for group in range(60):
+        words = [f"g{group}w{i}" for i in range(31)]
+        texts += [" ".join(words[:n]) for n in (31, 20, 24)]  # 27, 16 and 20 shingles
+    docs = make_docs(texts * 2, ids=range(2 * len(texts))).repartition(8, "doc_id")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    want = groups([shingles(t) for t in texts], range(len(texts)))
+    assert [found[i] for i in range(2 * len(texts))] == want * 2
+
+
 def test_real_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id < 400")
     ids, texts = zip(*[(r.doc_id, r.text) for r in docs.collect()])
