@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm import (host_rules, leaks, length_histogram, licenses, line_dedup, near_duplicates, pieces,
-                           resampling, token_files)
+                           resampling, token_files, toxicity)
 from closebook.llm.encoders import WordEncoder
 from closebook.session import new_workspace
 from closebook.sources.tables import read_table
@@ -32,10 +32,17 @@ def target_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that ``labels`` calls toxic (1) or clean (0)."""
+    return read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+
+
 def resampled_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much each document resembles those labelled good, and whether resampling keeps it."""
+    """How much each document resembles those labelled good, how toxic it is, and whether it is kept for both."""
     docs = _documents(spark, tables_dir)
-    return resampling.fit_resampler(docs, target_ids(spark, tables_dir)).judge(docs).drop("text")
+    judged = resampling.fit_resampler(docs, target_ids(spark, tables_dir)).judge(docs)
+    judged = toxicity.fit_toxicity(docs, toxic_labels(spark, tables_dir)).judge(judged)
+    return judged.withColumn("kept", F.expr("kept AND NOT toxic")).drop("text", "toxic")
 
 
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import jobs, leaks, line_dedup, near_duplicates, pieces, resampling
+from closebook.llm import jobs, leaks, line_dedup, near_duplicates, pieces, resampling, toxicity
 from closebook.llm.columns import stored
 from closebook.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents unlike those labelled good."""
-    return resampling.fit_resampler(docs, jobs.target_ids(spark, tables_dir)).select(docs)
+    """Drop documents unlike those labelled good, and toxic ones."""
+    alike = resampling.fit_resampler(docs, jobs.target_ids(spark, tables_dir)).select(docs)
+    return toxicity.fit_toxicity(docs, jobs.toxic_labels(spark, tables_dir)).select(alike)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
