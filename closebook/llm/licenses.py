@@ -10,7 +10,10 @@ shingles occur close together.
 3. A window and a template are compared where one of ``BANDS`` MinHash values agrees. A window
    has at most four times the shingles of the smallest template of its class, so a contained
    notice has a Jaccard similarity of at least 0.18 and is missed once in 14,000 cases at worst.
-4. The shingles themselves then decide.
+4. The shingles themselves then decide whether the window holds the notice.
+5. A document's shingles of such a template are split into places: a new one begins where the
+   template starts over, or after a gap as long as a window. Where templates claim the same
+   words, as the headers of the GNU licenses do, the most complete one holds.
 
 A missing or short text holds no notice. Repeated rows share their findings. Templates of fewer
 than five words are ignored. Empty tables give an empty result. All steps are Spark expressions.
@@ -18,7 +21,7 @@ than five words are ignored. Empty tables give an empty result. All steps are Sp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.columns import stored
@@ -39,10 +42,39 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
+_GNU = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} Public License "
+        "as published by the Free Software Foundation, either version {3} of the License, or (at your option) any later version.")
+
+#: License texts, file headers and further short forms, by SPDX identifier.
+TEXTS = [
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions"),
+    ("MIT", "Licensed under the MIT License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0-or-later", _GNU.format("program", ";", "General", "2")),
+    ("GPL-3.0-or-later", _GNU.format("program", ":", "General", "3")),
+    ("LGPL-2.1-or-later", _GNU.format("library", ";", "Lesser General", "2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("library", ":", "Lesser General", "3")),
+    ("AGPL-3.0-or-later", _GNU.format("program", ":", "Affero General", "3")),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The notices of this module as templates."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """The notices and texts of this module as templates."""
+    return spark.createDataFrame(NOTICES + TEXTS, "license string, text string")
 
 
 def _shingles(df: DataFrame, text: str) -> DataFrame:
@@ -62,9 +94,10 @@ def _signature(shingles: str) -> F.Column:
 
 
 def find_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, license, contained, first_word``: each notice a document holds, where it is most complete."""
-    known = (stored(_shingles(templates.select("license", "text"), "text"), "license-shingles").where("shingles IS NOT NULL")
-             .withColumn("shingles", F.array_distinct("shingles"))
+    """``doc_id, license, contained, first_word``: every place where a document holds a notice."""
+    known = (stored(_shingles(templates.select("license", "text").withColumn("template", F.xxhash64("license", "text")), "text"),
+                    "license-shingles").where("shingles IS NOT NULL").dropDuplicates(["template"])
+             .withColumn("in_order", F.col("shingles")).withColumn("shingles", F.array_distinct("shingles"))
              .withColumn("class", F.floor(F.log2(F.size("shingles"))).cast("int")))
     known = stored(known.withColumn("signature", _signature("shingles")), "license-templates")
 
@@ -74,6 +107,7 @@ def find_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id",
     # The outer form keeps Spark from testing for empty arrays first, which would compute them again and again.
     matched = (_shingles(own, "text").select("document", F.posexplode_outer("shingles").alias("position", "shingle"))
                .join(vocabulary, "shingle"))
+    matched = stored(matched, "license-words")
     step = F.expr("shiftleft(2, class)")
     at = F.floor(F.col("position") / step)
     windows = (matched.withColumn("window", F.explode(F.array(at - 1, at)))
@@ -86,8 +120,33 @@ def find_notices(docs: DataFrame, templates: DataFrame, doc_id: str = "doc_id",
 
     retrieved = (bands(windows.withColumn("signature", _signature("found")))
                  .join(bands(known), ["class", "band", "value"])
-                 .withColumn("contained", F.size(F.array_intersect("found", "shingles")) / F.size("shingles"))
-                 .where(F.col("contained") >= CONTAINED))
-    best = F.max_by(F.struct("contained", "first_word"), F.struct("contained", -F.col("first_word")))
-    return (retrieved.groupBy("document", "license").agg(best.alias("best"))
-            .select(F.col("document.id").alias("doc_id"), "license", "best.contained", "best.first_word"))
+                 .where(F.size(F.array_intersect("found", "shingles")) >= CONTAINED * F.size("shingles"))
+                 .select("document", "template").distinct())
+    return _places(matched, retrieved, known)
+
+
+def _places(matched: DataFrame, retrieved: DataFrame, known: DataFrame) -> DataFrame:
+    """Every place of the retrieved templates in their documents."""
+    offsets = (known.select("license", "template", "class", F.size("shingles").alias("size"), F.posexplode("in_order").alias("offset", "shingle"))
+               .groupBy("license", "template", "class", "size", "shingle")
+               # A shingle that a template repeats does not tell where in it a word stands.
+               .agg(F.when(F.count("*") == 1, F.min("offset")).alias("offset")))
+    hits = matched.join(retrieved, "document").join(offsets, ["template", "class", "shingle"])
+    order = Window.partitionBy("document", "template").orderBy("position")
+    before = F.last("offset", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # Of two places with CONTAINED of the shingles each, one ends and the next begins at least this far apart.
+    starts_over = before - F.col("offset") >= F.greatest((2 * CONTAINED - 1) * F.col("size") - 1, F.lit(0))
+    far = F.col("position") - F.lag("position").over(order) > F.expr("shiftleft(4, class)")
+    places = (hits.withColumn("begins", F.coalesce(starts_over, F.lit(False)) | F.coalesce(far, F.lit(False)))
+              .withColumn("place", F.sum(F.col("begins").cast("int")).over(order))
+              .groupBy("document", "license", "template", "size", "place")
+              .agg((F.count_distinct("shingle") / F.col("size")).alias("contained"), F.min("position").alias("first_word"),
+                   F.collect_set("position").alias("words"))
+              .where(F.col("contained") >= CONTAINED))
+    places = stored(places, "license-places")
+    a, b = places.alias("a"), places.alias("b")
+    better = F.expr("""a.document = b.document AND a.template <> b.template
+        AND 2 * size(array_intersect(a.words, b.words)) > size(a.words)
+        AND (b.contained > a.contained OR b.contained = a.contained AND a.license = b.license
+             AND (b.size > a.size OR b.size = a.size AND b.template < a.template))""")
+    return a.join(b, better, "left_anti").select(F.col("document.id").alias("doc_id"), "license", "contained", "first_word")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from closebook.llm.licenses import NOTICES, find_notices, notices
+from closebook.llm.licenses import NOTICES, TEXTS, find_notices, notices
 
 
 def shingles(text):
@@ -34,6 +34,17 @@ def test_planted_notices(spark, make_docs, odd_texts):
         assert notice <= set(own)
 
 
+def test_every_place_of_every_text(spark, make_docs):
+    texts, want = [], []
+    for name, notice in NOTICES + TEXTS:
+        n = len(re.findall(r"[^\W_]+", notice))
+        for gap in (0, 1, 500):
+            want += [(len(texts), name, 7 + i * (n + gap)) for i in range(3)]
+            texts.append("w " * 7 + (notice + " " + "w " * gap) * 3)
+    rows = find_notices(make_docs(texts), notices(spark)).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in rows) == want
+
+
 def test_real_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = {(r.doc_id, r.license) for r in find_notices(docs, notices(spark)).collect()}
