@@ -94,6 +94,6 @@ def token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens that remain at every context limit."""
+    """Documents and tokens that remain at every length that occurs and at the usual context limits."""
     encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
-    return length_histogram.corpus_histogram(_documents(spark, tables_dir), encoder)
+    return length_histogram.corpus_histogram(_documents(spark, tables_dir), encoder, limits=length_histogram.USUAL_LIMITS)

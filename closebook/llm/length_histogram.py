@@ -9,6 +9,8 @@ A missing text has length zero. Repeated rows count one by one. An empty table h
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from closebook.llm.columns import add_from_text, stored
 from closebook.llm.encoders import WordEncoder
 
+#: Usual context limits of models: powers of two from 512 to 1,048,576.
+USUAL_LIMITS = tuple(1 << i for i in range(9, 21))
 # Lengths whose running sums one task computes.
 _STEP = 4096
 
@@ -35,12 +39,18 @@ def histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     return lengths.groupBy(F.col(length).alias("n_tokens")).agg(F.count("*").alias("documents"))
 
 
+def with_limits(lengths: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """A histogram with a row for each of ``limits`` too, of no documents where none has that length."""
+    asked = lengths.sparkSession.createDataFrame([(n, 0) for n in limits], "n_tokens long, documents long")
+    return lengths.select("n_tokens", "documents").union(asked).groupBy("n_tokens").agg(F.sum("documents").alias("documents"))
+
+
 def context_limits(lengths: DataFrame) -> DataFrame:
     """What each length in a histogram means as a context limit.
 
     Besides ``n_tokens`` and ``documents``: ``longer_documents``, ``longer_tokens`` (all tokens
     of the longer ones), ``kept_tokens`` (the corpus cut to this limit), and ``quantile``, the
-    share of documents that are not longer.
+    share of documents that are not longer, which is missing if there are none at all.
     """
     band = F.floor(F.col("n_tokens") / _STEP)
     rows = lengths.select("*", band.alias("band"), (F.col("n_tokens") * F.col("documents")).alias("tokens"))
@@ -62,7 +72,7 @@ def context_limits(lengths: DataFrame) -> DataFrame:
             .select("n_tokens", "documents", "longer_documents", "longer_tokens",
                     (F.col("all_tokens") - F.col("longer_tokens")
                      + F.col("longer_documents") * F.col("n_tokens")).alias("kept_tokens"),
-                    (1 - F.col("longer_documents") / F.col("all_documents")).alias("quantile")))
+                    (1 - F.try_divide("longer_documents", "all_documents")).alias("quantile")))
 
 
 def length_at(limits: DataFrame, share: float) -> DataFrame:
@@ -70,6 +80,7 @@ def length_at(limits: DataFrame, share: float) -> DataFrame:
     return limits.where(F.col("quantile") >= share).agg(F.min("n_tokens").alias("n_tokens"))
 
 
-def corpus_histogram(docs: DataFrame, encoder: WordEncoder, text: str = "text") -> DataFrame:
-    """``context_limits`` of a corpus, whose texts are encoded once."""
-    return context_limits(stored(histogram(encoded_lengths(docs.select(text), encoder, text)), "length-histogram"))
+def corpus_histogram(docs: DataFrame, encoder: WordEncoder, text: str = "text", limits: Sequence[int] = ()) -> DataFrame:
+    """``context_limits`` of a corpus, whose texts are encoded once, for its lengths and for ``limits``."""
+    lengths = histogram(encoded_lengths(docs.select(text), encoder, text))
+    return context_limits(stored(with_limits(lengths, limits) if limits else lengths, "length-histogram"))
