@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import (host_rules, leaks, length_histogram, licenses, line_dedup, near_duplicates, pieces,
+from closebook.llm import (host_rules, languages, leaks, length_histogram, licenses, line_dedup, near_duplicates, pieces,
                            resampling, token_files, toxicity)
 from closebook.llm.encoders import WordEncoder
 from closebook.session import new_workspace
@@ -97,3 +97,13 @@ def context_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that remain at every length that occurs and at the usual context limits."""
     encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
     return length_histogram.corpus_histogram(_documents(spark, tables_dir), encoder, limits=length_histogram.USUAL_LIMITS)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter whose labels were not used, on which accuracy can be measured.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _documents(spark, tables_dir, "lang").withColumn("held_out", held_out)
+    return languages.fit_languages(docs.where(~held_out)).predict(docs).select("doc_id", "held_out", "lang_pred", "score")
