@@ -14,7 +14,9 @@ uses that bound:
 3. Within a cell's bucket each class is compared with one representative only. A parity sketch
    of one bit or more per shingle comes first: its Hamming distance never exceeds the number of differing shingles, so
    a pair beyond the bound is discarded unread. The rest are verified on their texts.
-4. Classes of one bucket that are still in different components are then compared with each
+4. This is repeated with other representatives in the buckets that hold several components, as
+   long as it finds links. Each bucket draws its own, so a class meets many of them in one turn.
+5. Classes of one bucket that are still in different components are then compared with each
    other in the same way, so no link is lost. Groups of copies are connected by then, and are
    never expanded into all their pairs.
 
@@ -25,6 +27,7 @@ and is linked with nothing. Repeated rows are copies. An empty table gives an em
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -246,13 +249,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.min("doc_id"), F.min("n_shingles"), F.any_value("sketch")).toDF("class", "doc", "n", "sketch"), "shingle-classes")
     buckets = stored(_buckets(docs), "shingle-buckets")
 
-    tested = stored(_plausible(buckets.where("first <> class").select(F.col("first").alias("a"), F.col("class").alias("b"))
-                               .distinct(), classes), "near-pairs")
-    links = stored(_verified(tested, docs), "near-links")
-    roots = stored(components(links), "near-roots")
+    pairs = buckets.where("first <> class").select(F.col("first").alias("a"), F.col("class").alias("b"))
+    tested, links = [], []
+    while True:
+        tested.append(stored(_plausible(pairs.distinct(), classes), "near-pairs"))
+        links.append(stored(_verified(tested[-1], docs), "near-links"))
+        if len(links) > 1 and links[-1].isEmpty():
+            break
+        roots = stored(components(reduce(DataFrame.union, links)), "near-roots")
+        buckets = stored(_open_buckets(buckets, roots), "open-buckets")
+        pairs = _drawn_pairs(buckets, len(links))
 
-    links = links.union(_verified(stored(_remaining(buckets, classes, roots, tested), "near-pairs"), docs))
-    roots = stored(components(links), "near-roots")
+    links.append(_verified(stored(_remaining(buckets, classes, reduce(DataFrame.union, tested)), "near-pairs"), docs))
+    roots = stored(components(reduce(DataFrame.union, links)), "near-roots")
 
     named = (classes.select("class", "doc").join(roots.toDF("class", "root"), "class", "left")
              .withColumn("root", F.coalesce("root", "class")))
@@ -271,14 +280,25 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     return first.where(F.col(doc_id).isNotNull()).dropDuplicates([doc_id]).union(first.where(F.col(doc_id).isNull()))
 
 
-def _remaining(buckets: DataFrame, classes: DataFrame, roots: DataFrame, tested: DataFrame) -> DataFrame:
-    """Plausible pairs within a bucket that are in different components and not yet compared."""
-    placed = (buckets.join(roots.toDF("class", "root"), "class", "left")
+def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key, class, root`` of the buckets that hold several components, with the component of each class."""
+    placed = (buckets.select("key", "class").join(roots.toDF("class", "root"), "class", "left")
               .withColumn("root", F.coalesce("root", "class")))
-    open_keys = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-                                          ).where("n > 2 AND low <> high").select("key")
-    rows = stored(placed.join(open_keys, "key", "left_semi").join(classes, "class")
-                  .select("key", "class", "root", "doc", "n", "sketch"), "open-buckets")
+    several = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("n > 2 AND low <> high").select("key"))
+    return placed.join(several, "key", "left_semi").select("key", "class", "root")
+
+
+def _drawn_pairs(buckets: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a, b`` of a class drawn from each bucket and every class there of another component."""
+    drawn = buckets.groupBy("key").agg(F.min_by(F.struct("class", "root"), F.xxhash64("key", "class", F.lit(turn))).alias("drawn"))
+    return (buckets.join(drawn, "key").where("root <> drawn.root")
+            .select(F.least("class", "drawn.class").alias("a"), F.greatest("class", "drawn.class").alias("b")))
+
+
+def _remaining(buckets: DataFrame, classes: DataFrame, tested: DataFrame) -> DataFrame:
+    """Plausible pairs within a bucket that are in different components and not yet compared."""
+    rows = stored(buckets.join(classes, "class").select("key", "class", "root", "doc", "n", "sketch"), "open-classes")
     left, right = (rows.toDF("key", side, f"root_{side}", f"doc_{side}", f"n_{side}", f"sketch_{side}") for side in "ab")
     return (left.join(right, (left.key == right.key) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & _may_link())
             .select("a", "b", "doc_a", "doc_b").distinct()
