@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closebook.llm.words import Texts, slices
 from closebook.session import new_workspace
 
 Compute = Callable[[pa.RecordBatch, Texts], Sequence[pa.Array]]
+T = TypeVar("T")
+
+
+def shared(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast ``value``, and return the function by which tasks get it.
+
+    Its class travels with it, so executors need not have this package. A Python worker unpacks
+    it once and keeps it, with whatever it remembers, for later tasks.
+    """
+    held = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get() -> T:
+        if "packed" in held.value:
+            held.value["value"] = cloudpickle.loads(held.value.pop("packed"))
+        return held.value["value"]
+
+    return get
 
 
 def fresh_name(df: DataFrame, name: str) -> str:

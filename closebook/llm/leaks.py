@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from closebook.llm.columns import add_from_text, fresh_name, stored
+from closebook.llm.columns import add_from_text, fresh_name, shared, stored
 from closebook.llm.words import ALNUM_WORDS, Texts, Words, find_words, slices
 
 WINDOW = 10
@@ -93,7 +93,7 @@ def mark_leaks(docs: DataFrame, windows: DataFrame, text: str = "text", broadcas
     marked = docs.withColumns({hits: F.lit(None).cast("array<int>"), items: F.lit(None).cast("array<string>")})
     for part in range(parts):
         rows = windows.where(F.pmod("hash", F.lit(parts)) == part).collect()
-        marked = _scan(marked, text, hits, items, docs.sparkSession.sparkContext.broadcast(WindowIndex(rows)))
+        marked = _scan(marked, text, hits, items, shared(docs.sparkSession, WindowIndex(rows)))
         if part < parts - 1:
             marked = marked.drop("n_words")
     return marked.withColumnsRenamed({hits: "hits", items: "items"})
@@ -107,7 +107,7 @@ def _scan(docs: DataFrame, text: str, hits: str, items: str, index) -> DataFrame
         begins = np.concatenate(([0], np.cumsum(counts)))
         hit = [set(x or ()) for x in rows.column(hits).to_pylist()]
         found = [set(x or ()) for x in rows.column(items).to_pylist()]
-        for first, size, names in index.value.find(texts, words):
+        for first, size, names in index().find(texts, words):
             doc = words.doc[first]
             hit[doc].update(range(first - begins[doc], first - begins[doc] + size))
             found[doc] |= names

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.columns import add_from_text, stored
+from closebook.llm.columns import add_from_text, shared, stored
 from closebook.llm.encoders import WordEncoder
 
 #: Usual context limits of models: powers of two from 512 to 1,048,576.
@@ -26,10 +26,10 @@ _STEP = 4096
 
 def encoded_lengths(docs: DataFrame, encoder: WordEncoder, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` in place of the text."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    own_encoder = shared(docs.sparkSession, encoder)
 
     def count(rows: pa.RecordBatch, _) -> list[pa.Array]:
-        return [pa.array([len(shared.value.encode(x or "")) // 4 for x in rows.column(text).to_pylist()], pa.int64())]
+        return [pa.array([len(own_encoder().encode(x or "")) // 4 for x in rows.column(text).to_pylist()], pa.int64())]
 
     return add_from_text(docs, text, "n_tokens long", count).drop(text)
 

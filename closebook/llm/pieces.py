@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import accumulate
 
@@ -35,11 +35,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from closebook.llm.columns import add_from_text, fresh_name, stored
+from closebook.llm.columns import add_from_text, fresh_name, shared, stored
 
 CHUNK = 1 << 15
 SPACE = "▁"
-REMEMBERED_WORDS = 1_000_000
+# What a Python worker remembers: about 40 MB of words at most.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 50
 # Runs of characters between which no piece can stand: a word with the spaces before it.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Model fields add_dummy_prefix and remove_extra_whitespaces, set to false: appended to a
@@ -97,7 +98,9 @@ class PieceEncoder:
         for word in _WORD.findall(marked):
             ids = words.get(word)
             if ids is None:
-                ids = words[word] = np.array(self.part.encode(word), np.int32).tobytes()
+                ids = np.array(self.part.encode(word), np.int32).tobytes()
+                if len(word) <= REMEMBERED_LENGTH:
+                    words[word] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
@@ -178,7 +181,7 @@ def _cuts(length: int, chunk: int, longest: int) -> list[int]:
     return [*range(0, max(1, length - longest), chunk), length]
 
 
-def _encode_giants(docs: DataFrame, shared, text: str, name: str, chunk: int) -> DataFrame:
+def _encode_giants(docs: DataFrame, own_encoder: Callable[[], PieceEncoder], text: str, name: str, chunk: int) -> DataFrame:
     """``docs``, which are long, with their tokens; chunks are encoded in parallel."""
     # Rows with equal text have the same tokens.
     key = fresh_name(docs, "document")
@@ -187,7 +190,7 @@ def _encode_giants(docs: DataFrame, shared, text: str, name: str, chunk: int) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for document, value in zip(*(column.to_pylist() for column in batch.columns)):
-                marked, edge = shared.value.marked(value), shared.value.longest
+                marked, edge = own_encoder().marked(value), own_encoder().longest
                 bounds = _cuts(len(marked), chunk, edge)
                 for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
                     start = max(0, low - edge)
@@ -203,8 +206,8 @@ def _encode_giants(docs: DataFrame, shared, text: str, name: str, chunk: int) ->
         for frame in frames:
             rows = []
             for row in frame.itertuples():
-                matrix = shared.value.transfer(row.marked, row.low, row.high)
-                beyond = [end - row.high for _, end in shared.value.states(row.marked, row.high)]
+                matrix = own_encoder().transfer(row.marked, row.low, row.high)
+                beyond = [end - row.high for _, end in own_encoder().states(row.marked, row.high)]
                 rows.append((row.document, row.chunk, matrix.ravel(), beyond))
             yield pd.DataFrame(rows, columns=["document", "chunk", "weights", "beyond"])
 
@@ -219,7 +222,7 @@ def _encode_giants(docs: DataFrame, shared, text: str, name: str, chunk: int) ->
 
     def backtrace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["ids"] = [shared.value.encode(r.marked[r.low + r.skip:r.high + r.beyond]) for r in frame.itertuples()]
+            frame["ids"] = [own_encoder().encode(r.marked[r.low + r.skip:r.high + r.beyond]) for r in frame.itertuples()]
             yield frame[["document", "chunk", "ids"]]
 
     encoded = (chunks.join(bounds, ["document", "chunk"]).mapInPandas(backtrace, "document string, chunk int, ids array<int>")
@@ -230,24 +233,24 @@ def _encode_giants(docs: DataFrame, shared, text: str, name: str, chunk: int) ->
 
 def encode_pieces(docs: DataFrame, encoder: PieceEncoder, text: str = "text", name: str = "tokens", chunk: int = CHUNK) -> DataFrame:
     """``docs`` with the column ``name``, the piece ids of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    own_encoder = shared(docs.sparkSession, encoder)
 
     def encode(rows: pa.RecordBatch, _) -> list[pa.Array]:
-        ids = [shared.value.encode(shared.value.marked(x)) for x in rows.column(text).to_pylist()]
+        ids = [own_encoder().encode(own_encoder().marked(x)) for x in rows.column(text).to_pylist()]
         bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
         return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(ids)))]
 
     giant = F.coalesce(F.char_length(text), F.lit(0)) > chunk
     return (add_from_text(docs.where(~giant), text, f"{name} array<int>", encode)
-            .unionByName(_encode_giants(docs.where(giant), shared, text, name, chunk)))
+            .unionByName(_encode_giants(docs.where(giant), own_encoder, text, name, chunk)))
 
 
 def decode_pieces(encoded: DataFrame, encoder: PieceEncoder, tokens: str = "tokens", name: str = "decoded") -> DataFrame:
     """``encoded`` with the column ``name``, the text that its ids spell."""
-    shared = encoded.sparkSession.sparkContext.broadcast(encoder)
+    own_encoder = shared(encoded.sparkSession, encoder)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.whole.decode(x.tolist()) if len(x) else "" for x in ids], dtype=object)
+        return pd.Series([own_encoder().whole.decode(x.tolist()) if len(x) else "" for x in ids], dtype=object)
 
     return encoded.withColumn(name, decode(tokens))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from closebook.llm.columns import shared
 from closebook.llm.encoders import WordEncoder
 from closebook.llm.words import slices
 
@@ -45,7 +46,7 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder, doc_id: str = "doc_i
     ``part`` numbers the runs of documents that one task encodes, in order; ``start_in_part``
     counts the tokens before a document in its run.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    own_encoder = shared(docs.sparkSession, encoder)
     end = np.array([end_id], "<u4").tobytes()
     ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
@@ -57,7 +58,7 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder, doc_id: str = "doc_i
         for batch in batches:
             for row, texts in slices(batch.column(1)):
                 own = batch.slice(row, len(texts))
-                ids = [shared.value.encode(x or "") + end for x in own.column(1).to_pylist()]
+                ids = [own_encoder().encode(x or "") + end for x in own.column(1).to_pylist()]
                 bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids])))
                 tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                                   pa.array(np.frombuffer(b"".join(ids), "<i4")))

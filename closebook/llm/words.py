@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text handled at a time; a longer document is a slice of its own.
-SLICE_BYTES = 2 << 20
+# Bytes of text handled at a time, each of which takes about 40 in memory; a longer document is a slice of its own.
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: ASCII white space: space and \t \n \v \f \r.
