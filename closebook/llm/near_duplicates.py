@@ -14,8 +14,8 @@ uses that bound:
 3. Within a cell's bucket each class is compared with one representative only. A parity sketch
    of one bit or more per shingle comes first: its Hamming distance never exceeds the number of differing shingles, so
    a pair beyond the bound is discarded unread. The rest are verified on their texts.
-4. This is repeated with other representatives in the buckets that hold several components, as
-   long as it finds links. Each bucket draws its own, so a class meets many of them in one turn.
+4. This is repeated with other representatives in the buckets that hold several components, until
+   a turn finds few links. Each bucket draws its own, so a class meets many of them in one turn.
 5. Classes of one bucket that are still in different components are then compared with each
    other in the same way, so no link is lost. Groups of copies are connected by then, and are
    never expanded into all their pairs.
@@ -44,6 +44,8 @@ SKETCH_BITS = 1024
 COMMON_SHINGLES = 200_000
 # Frequencies are ranked from 1 up to here, rare shingles as 0; cells without a shingle come last.
 EMPTY_RANK = 63
+# A turn finds few links if the one before found so many times as many.
+FEW_LINKS = 10
 
 _U = np.uint64
 
@@ -250,12 +252,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     buckets = stored(_buckets(docs), "shingle-buckets")
 
     pairs = buckets.where("first <> class").select(F.col("first").alias("a"), F.col("class").alias("b"))
-    tested, links = [], []
+    tested, links, before = [], [], 0
     while True:
         tested.append(stored(_plausible(pairs.distinct(), classes), "near-pairs"))
         links.append(stored(_verified(tested[-1], docs), "near-links"))
-        if len(links) > 1 and links[-1].isEmpty():
+        found = links[-1].count()
+        if found * FEW_LINKS < before or len(links) > 1 and not found:
             break
+        before = found
         roots = stored(components(reduce(DataFrame.union, links)), "near-roots")
         buckets = stored(_open_buckets(buckets, roots), "open-buckets")
         pairs = _drawn_pairs(buckets, len(links))

@@ -181,6 +181,13 @@ def _cuts(length: int, chunk: int, longest: int) -> list[int]:
     return [*range(0, max(1, length - longest), chunk), length]
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, so that only one chunk is unpacked at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
 def _encode_giants(docs: DataFrame, own_encoder: Callable[[], PieceEncoder], text: str, name: str, chunk: int) -> DataFrame:
     """``docs``, which are long, with their tokens; chunks are encoded in parallel."""
     # Rows with equal text have the same tokens.
@@ -202,14 +209,13 @@ def _encode_giants(docs: DataFrame, own_encoder: Callable[[], PieceEncoder], tex
     chunks = stored(docs.select(key, text).dropDuplicates([key]).mapInArrow(cut, "document string, chunk int, marked string, low int, high int")
                     .repartition("document", "chunk"), "text-chunks")
 
-    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for row in frame.itertuples():
-                matrix = own_encoder().transfer(row.marked, row.low, row.high)
-                beyond = [end - row.high for _, end in own_encoder().states(row.marked, row.high)]
-                rows.append((row.document, row.chunk, matrix.ravel(), beyond))
-            yield pd.DataFrame(rows, columns=["document", "chunk", "weights", "beyond"])
+    weights = pa.schema([("document", pa.string()), ("chunk", pa.int32()), ("weights", pa.list_(pa.float64())), ("beyond", pa.list_(pa.int32()))])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            part = row["marked"], row["low"], row["high"]
+            beyond = [end - row["high"] for _, end in own_encoder().states(row["marked"], row["high"])]
+            yield pa.RecordBatch.from_pylist([{**row, "weights": own_encoder().transfer(*part).ravel(), "beyond": beyond}], weights)
 
     def scan(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("chunk")
@@ -217,15 +223,17 @@ def _encode_giants(docs: DataFrame, own_encoder: Callable[[], PieceEncoder], tex
         ends = [int(beyond[state]) for beyond, state in zip(frame.beyond, path)]
         return pd.DataFrame({"document": frame.document, "chunk": frame.chunk, "skip": [0, *ends[:-1]], "beyond": ends})
 
-    matrices = chunks.mapInPandas(weigh, "document string, chunk int, weights array<double>, beyond array<int>")
+    matrices = chunks.mapInArrow(weigh, "document string, chunk int, weights array<double>, beyond array<int>")
     bounds = matrices.groupBy("document").applyInPandas(scan, "document string, chunk int, skip int, beyond int")
 
-    def backtrace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["ids"] = [own_encoder().encode(r.marked[r.low + r.skip:r.high + r.beyond]) for r in frame.itertuples()]
-            yield frame[["document", "chunk", "ids"]]
+    tokens = pa.schema([("document", pa.string()), ("chunk", pa.int32()), ("ids", pa.list_(pa.int32()))])
+
+    def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            own = row["marked"][row["low"] + row["skip"]:row["high"] + row["beyond"]]
+            yield pa.RecordBatch.from_pylist([{**row, "ids": own_encoder().encode(own)}], tokens)
 
-    encoded = (chunks.join(bounds, ["document", "chunk"]).mapInPandas(backtrace, "document string, chunk int, ids array<int>")
+    encoded = (chunks.join(bounds, ["document", "chunk"]).mapInArrow(backtrace, "document string, chunk int, ids array<int>")
                .groupBy("document").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
                .select(F.col("document").alias(key), F.flatten("parts.ids").alias(name)))
     return docs.join(encoded, key).drop(key)
