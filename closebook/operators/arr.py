@@ -179,3 +179,28 @@ def top_customers_by_arr(balances: DataFrame, as_of: dt.date, k: int = 25) -> Da
 def arr_at(balances: DataFrame) -> DataFrame:
     """Total customer ARR (floored per customer) per snapshot date."""
     return customer_arr(balances).groupBy("balance_date").agg(F.sum("c").cast(ARR_TYPE).alias("arr"))
+
+
+def bookings_tieout(bookings: DataFrame, balances: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each customer's net-new bookings of the twelve months before the latest snapshot, against the change in ARR.
+
+    ``ucid, booked_nacv, opening_arr, closing_arr, arr_change, unexplained``. Won bookings and both
+    snapshots are lined up in one aggregation. Bookings without a customer form one row, so no booked
+    value is lost. Without a snapshot on or before ``as_of`` there are no rows.
+    """
+    closing = latest_date(balances, as_of)
+    last = F.lit(closing).cast("date")
+    opening = F.last_day(F.add_months(last, -12))
+    nothing = F.lit(0).cast("decimal(18,2)")
+    booked = bookings.where(F.col("is_closed_won") & (F.col("eom") > opening) & (F.col("eom") <= last)).select(
+        "ucid", F.col("nacv_usd").alias("booked"), nothing.alias("opening"), nothing.alias("closing"))
+    held = balances.where(F.col("balance_date").isin(opening, last)).select(
+        "ucid", F.lit(0).cast("decimal(20,6)").alias("booked"),
+        *[F.when(F.col("balance_date") == day, F.col("arr")).otherwise(nothing).alias(name)
+          for name, day in (("opening", opening), ("closing", last))])
+    sums = booked.unionByName(held).groupBy("ucid").agg(
+        F.coalesce(F.sum("booked"), F.lit(0)).cast("decimal(30,6)").alias("booked_nacv"),
+        F.sum("opening").cast(ARR_TYPE).alias("opening_arr"), F.sum("closing").cast(ARR_TYPE).alias("closing_arr"))
+    change = F.col("closing_arr") - F.col("opening_arr")
+    return sums.select("*", change.cast("decimal(29,2)").alias("arr_change"),
+                       (change - F.col("booked_nacv")).cast("decimal(31,6)").alias("unexplained"))

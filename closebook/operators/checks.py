@@ -80,6 +80,40 @@ def flash_vs_live_deals(flash_month: DataFrame, live_month: DataFrame, period) -
     )
 
 
+def gap_drivers(flash: DataFrame, live: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Why locked months differ between live and their winning uploads: ``period, driver, deals, amount``.
+
+    ``flash`` and ``live`` are bookings of the same months and ``corrected`` holds the live ones after
+    finance's overrides. Per month, the live total and the five amounts add up to the upload's total.
+    Deals without a CRM id never match; on each side they count as one deal. All is added up per deal
+    first, so a single aggregation lines up the three inputs.
+    """
+    zero = F.lit(0).cast("decimal(20,6)")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        foreign = F.col("native_currency") != "USD" if name == "live" else F.lit(None).cast("boolean")
+        return rows.select(
+            "period", "opp_id", F.when(F.col("opp_id").isNull(), F.lit(name == "flash")).alias("unmatched_side"),
+            *[(F.col("total_acv_usd") if name == x else zero).alias(x) for x in ("flash", "live", "corrected")],
+            F.lit(name == "flash").alias("in_flash"), F.lit(name != "flash").alias("in_live"), foreign.alias("foreign"))
+
+    rows = side(flash, "flash").unionByName(side(live, "live")).unionByName(side(corrected, "corrected"))
+    deals = rows.groupBy("period", "opp_id", "unmatched_side").agg(
+        *[F.sum(x).cast("decimal(30,6)").alias(x) for x in ("flash", "live", "corrected")],
+        *[F.coalesce(F.bool_or(x), F.lit(False)).alias(x) for x in ("in_flash", "in_live", "foreign")])
+    both = "in_flash AND in_live"
+    amounts = {
+        "flash_only": ("NOT in_live", "flash"), "live_only": ("NOT in_flash", "-live"),
+        "override": (both, "corrected - live"),
+        "exchange_rate": (f"{both} AND foreign", "flash - corrected"),
+        "revision": (f"{both} AND NOT foreign", "flash - corrected"),
+    }
+    drivers = ", ".join(f"struct('{name}' AS driver, CAST(IF({when}, {amount}, 0) AS decimal(31,6)) AS amount)"
+                        for name, (when, amount) in amounts.items())
+    return deals.selectExpr("period", f"inline(array({drivers}))").groupBy("period", "driver").agg(
+        F.count_if(F.col("amount") != 0).alias("deals"), F.sum("amount").cast("decimal(31,6)").alias("amount"))
+
+
 def summarize_checks(spark, counts: dict[str, tuple[int, int]]) -> DataFrame:
     """Check rows from ``{name: (failures, examined)}``; a check that examined nothing fails."""
     rows = [(name, int(f), bool(f == 0 and n > 0)) for name, (f, n) in counts.items()]

@@ -21,11 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from closebook.schemas import FLASH_COLUMNS, MERGED_COLUMNS, conform
+from closebook.schemas import FLASH_COLUMNS, MERGED_COLUMNS, conform, ddl
 from closebook.session import spread_for_write
 
 LOCK_COLUMNS = ["period", "source", "upload_id"]
 
+# Stored tables are read with declared schemas, as a folder without rows has none of its own.
+DEALS_SCHEMA = ddl(FLASH_COLUMNS)
+LOCKS_SCHEMA = "period date, source string, upload_id bigint, version int"
+AUDIT_SCHEMA = """file string, upload_id bigint, data_sheet string, status string, missing array<string>, rows_in bigint,
+                  rows_out bigint, won_rows bigint, pending_rows bigint, periods array<date>"""
+
 
 def period_locks(deals: DataFrame) -> DataFrame:
     """Per month present among workbook deal rows: the largest upload_id having rows in it."""
@@ -87,12 +93,20 @@ class BookingsStore:
     def audit_path(self) -> str:
         return f"{self.root}/audit"
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _read(self, path: str, schema: str) -> DataFrame | None:
+        """A stored table, or None before it was first written."""
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def read(self, path: str, schema: str) -> DataFrame:
+        """A stored table, which is empty before it was first written."""
+        df = self._read(path, schema)
+        return self.spark.createDataFrame([], schema) if df is None else df
+
     def write_uploads(self, deals: DataFrame) -> None:
         """Store deal rows of one or more files, replacing only those files' partitions."""
         keys = ["upload_id", "file_key", "period"]
@@ -106,14 +120,14 @@ class BookingsStore:
 
     def locks(self) -> DataFrame | None:
         """The newest complete lock table, or None before the first upload."""
-        versions = self._read(self.locks_path)
+        versions = self._read(self.locks_path, LOCKS_SCHEMA)
         if versions is None:
             return None
         newest = versions.agg(F.max("version").alias("version"))
         return versions.join(F.broadcast(newest), "version", "left_semi").select(*LOCK_COLUMNS)
 
     def _next_version(self) -> int:
-        versions = self._read(self.locks_path)
+        versions = self._read(self.locks_path, LOCKS_SCHEMA)
         if versions is None:
             return 1
         row = versions.agg(F.max("version")).first()
@@ -127,17 +141,22 @@ class BookingsStore:
 
     def ingest(self, deals: DataFrame) -> None:
         """Store uploads' deal rows, then switch the locks to cover their months."""
+        cached = deals.is_cached  # then the caller still needs them
         deals = deals.persist()
         try:
             self.write_uploads(deals)
             self.switch_locks(_materialize(update_locks(self.locks(), deals)))
         finally:
-            deals.unpersist()
+            if not cached:
+                deals.unpersist()
 
     def deals(self) -> DataFrame:
         """Every stored upload's rows."""
-        df = self.spark.read.parquet(self.deals_path)
-        return conform(df, FLASH_COLUMNS)
+        return conform(self.read(self.deals_path, DEALS_SCHEMA), FLASH_COLUMNS)
+
+    def audit(self) -> DataFrame:
+        """One row per ingested file."""
+        return self.read(self.audit_path, AUDIT_SCHEMA)
 
     def current(self) -> DataFrame:
         """The stored bookings as readers see them: each month from its locked upload."""

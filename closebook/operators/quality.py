@@ -161,6 +161,39 @@ def fx_rate_sensitivity(opportunities: DataFrame, accounts: DataFrame, fx_rates:
     return out.withColumn("difference", (F.col("usd_at_latest") - F.col("usd_at_close")).cast("decimal(31,2)"))
 
 
+def rates_in_force(fx_rates: DataFrame) -> DataFrame:
+    """``currency, in_force_from, in_force_until, rate``: each usable rate until the next one starts.
+
+    Of several rates with one start date the last modified counts. ``in_force_until`` is exclusive.
+    """
+    usable = fx_rates.where("start_date IS NOT NULL AND rate <> 0")
+    dated = usable.groupBy("currency", F.col("start_date").alias("in_force_from")).agg(
+        F.max_by("rate", F.struct("modified_at", "rate_id")).alias("rate"))
+    after = Window.partitionBy("currency").orderBy("in_force_from")
+    return dated.withColumn("in_force_until", F.lead("in_force_from", 1, dt.date(9999, 12, 31)).over(after))
+
+
+def fx_rate_misstatement(opportunities: DataFrame, accounts: DataFrame, fx_rates: DataFrame, bookings: DataFrame,
+                         start, end, as_of) -> DataFrame:
+    """Reported value of foreign-currency deals against their value at the rate in force on the close date.
+
+    ``bookings`` are the live bookings of the same dates, in which a deal repeats if its month has
+    several rates. The rates' periods don't overlap, so each deal meets one at most.
+    """
+    deals = live.kept_deals(opportunities, accounts, start, end, as_of).where(F.col("currency") != "USD").select(
+        F.trunc("close_date", "MM").alias("period"), "currency", "close_date", money.native_total(live.NATIVE_AMOUNTS).alias("native"))
+    priced = deals.join(rates_in_force(fx_rates).withColumnRenamed("currency", "rate_currency"),
+                        F.expr("currency = rate_currency AND close_date >= in_force_from AND close_date < in_force_until"), "left")
+    in_force = priced.groupBy("period", "currency").agg(
+        F.count("*").alias("deals"), F.count_if(F.col("rate").isNull()).alias("unpriced"),
+        F.coalesce(F.sum(F.round(F.col("native") / F.col("rate"), 2)), F.lit(0)).cast("decimal(30,2)").alias("in_force_usd"))
+    reported = bookings.where(F.col("native_currency") != "USD").groupBy("period", F.col("native_currency").alias("currency")).agg(
+        F.sum("total_acv_usd").cast("decimal(30,6)").alias("reported_usd"))
+    return in_force.join(reported, ["period", "currency"]).select(
+        "period", "currency", "deals", "unpriced", "reported_usd", "in_force_usd",
+        (F.col("reported_usd") - F.col("in_force_usd")).cast("decimal(31,6)").alias("misstatement"))
+
+
 def finance_overrides_apply(bookings: DataFrame, overrides: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Apply each deal's latest approved correction of total ACV and geo to live bookings.
 

@@ -83,6 +83,12 @@ def fx_rate_sensitivity(spark, tables_dir):
     return quality.fx_rate_sensitivity(t.opportunities, t.accounts, t.fx_rates, s, e, a)
 
 
+def fx_rate_misstatement(spark, tables_dir):
+    """How far missing, misdated, duplicate and zero rates misstate live bookings, per month and currency."""
+    t, (s, e, a) = _history(spark, tables_dir)
+    return quality.fx_rate_misstatement(t.opportunities, t.accounts, t.fx_rates, live_bookings_history(spark, tables_dir), s, e, a)
+
+
 def finance_overrides_apply(spark, tables_dir):
     """Live bookings with finance-approved corrections of total ACV and geo applied."""
     t = Tables(spark, tables_dir)
@@ -117,6 +123,18 @@ def flash_vs_live_deals(spark, tables_dir):
     return checks.flash_vs_live_deals(f, lv, m)
 
 
+def live_flash_gap_drivers(spark, tables_dir):
+    """Each locked month's gap between live value and its upload, split into causes that add up to it."""
+    t = Tables(spark, tables_dir)
+    locks = periods.known_locks(periods.period_locks(flash_rows(spark, tables_dir)))
+    from_flash = periods.locked_rows(flash_rows(spark, tables_dir), locks).select("period", "opp_id", "total_acv_usd")
+    months = F.broadcast(locks.select("period"))  # one row per month
+    bookings = cut_lineage(live_bookings_history(spark, tables_dir).join(months, "period", "left_semi")
+                           .select("period", "opp_id", "geo", "native_currency", "total_acv_usd"))
+    corrected = quality.finance_overrides_apply(bookings, t.finance_overrides, t.opportunities)
+    return checks.gap_drivers(from_flash, bookings, corrected)
+
+
 # Publish gate ---------------------------------------------------------------------------
 
 def run_checks(spark: SparkSession, tables_dir: str, merged: DataFrame) -> DataFrame:

@@ -100,10 +100,7 @@ def ingest_uploads(spark: SparkSession, sheet_rows: DataFrame, store: BookingsSt
     finally:
         deals.unpersist()
         catalog.unpersist()
-    return spark.read.parquet(store.audit_path).select(
-        "file", "upload_id", "data_sheet", "status", "missing", "rows_in", "rows_out",
-        "won_rows", "pending_rows", "periods",
-    )
+    return store.audit()
 
 
 def flash_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

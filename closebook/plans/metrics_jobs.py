@@ -42,6 +42,11 @@ def customer_retention_detail(spark, tables_dir):
     return arr.customer_retention_detail(_balances(spark, tables_dir))
 
 
+def bookings_to_arr_tieout(spark, tables_dir, as_of=D.AS_OF):
+    """Each customer's net-new bookings of twelve months against the change in their ARR."""
+    return arr.bookings_tieout(merged_frame(spark, tables_dir), _balances(spark, tables_dir), as_of)
+
+
 def arr_by_geo_product(spark, tables_dir):
     """ARR and customers per snapshot, geo and product family."""
     return arr.arr_by_geo_product(_balances(spark, tables_dir))

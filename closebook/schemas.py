@@ -42,3 +42,8 @@ def conform(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select([
         (F.col(c) if c in present else F.lit(None)).cast(_TYPES[c]).alias(c) for c in columns
     ])
+
+
+def ddl(columns: list[str]) -> str:
+    """Declared schema of ``columns``, for reading stored tables that may hold no rows yet."""
+    return ", ".join(f"{c} {_TYPES[c]}" for c in columns)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "accounts", "opportunities", "opportunity_periods", "fx_rates", "sheet_rows",
     "arr_balances", "employees", "departments", "ledger_lines", "finance_overrides",
-    "product_mapping",
+    "product_mapping", "acv_controls", "arr_details", "retention_reported", "hr_headcount",
+    "regression_accounts",
 )
 
 
