@@ -33,6 +33,8 @@ BUCKET_ROWS = 8_000
 BLOCK_ANCHORS = 2_000
 # Coordinates of an anchor whose feasible ranges are intersected.
 FOCUS = 4
+# A range that leaves a larger share of the rows is not looked at.
+WORTHWHILE = 0.5
 _MAX = (1 << 63) - 1
 
 
@@ -71,6 +73,7 @@ class CoordinateLists:
         self.vectors = vectors
         lengths = np.linalg.norm(vectors.astype(float), axis=1)
         self.longest = lengths.max()
+        self.floats = vectors.astype(float)
         unit = vectors / np.maximum(lengths, 1)[:, None]
         self.rows = np.argsort(unit, axis=0)
         self.values = np.take_along_axis(unit, self.rows, axis=0)
@@ -88,10 +91,19 @@ class CoordinateLists:
         for at in np.argsort(-np.abs(anchor))[:FOCUS]:
             own = np.arccos(np.clip(anchor[at] / length, -1, 1))
             low, high = np.cos(min(np.pi, own + angle)) - 1e-9, np.cos(max(0, own - angle)) + 1e-9
-            feasible = slice(np.searchsorted(self.values[:, at], low), np.searchsorted(self.values[:, at], high, side="right"))
-            seen[self.rows[feasible, at]] += 1
-            lists += 1
-        return np.flatnonzero(seen == lists)
+            start, stop = np.searchsorted(self.values[:, at], low), np.searchsorted(self.values[:, at], high, side="right")
+            if stop - start < len(everything) * WORTHWHILE:
+                seen[self.rows[start:stop, at]] += 1
+                lists += 1
+        return np.flatnonzero(seen == lists) if lists else everything
+
+    def products(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Inner products of the given rows with ``anchor``."""
+        if np.linalg.norm(anchor.astype(float)) * self.longest >= 1 << 53:  # beyond the whole numbers that floats hold
+            return self.vectors[rows] @ anchor
+        anchor = anchor.astype(float)
+        many = len(rows) > len(self.floats) * WORTHWHILE / 2
+        return ((self.floats @ anchor)[rows] if many else self.floats[rows] @ anchor).astype(np.int64)
 
 
 def _search_bucket(count: int, same_label: bool):
@@ -102,13 +114,15 @@ def _search_bucket(count: int, same_label: bool):
             rows = rows.drop_duplicates("vec_id").sort_values("vec_id")
             width = max(rows.vector.map(len).max(), asks.vector.map(len).max())
             ids, labels, index = rows.vec_id.to_numpy(), rows.label.to_numpy(), CoordinateLists(_matrix(rows.vector, width))
-            for ask, anchor in zip(asks.itertuples(), _matrix(asks.vector, width)):
-                near = index.candidates(anchor, ask.low)
-                near = near[((labels[near] == ask.label) == same_label) & (ids[near] != ask.anchor_id)]
-                scores = index.vectors[near] @ anchor
-                inside = np.flatnonzero((scores >= ask.low) & (scores <= ask.high))
-                best = inside[np.argsort(-scores[inside], kind="stable")[:count]]  # rows are in order of their ids
-                found.append((np.full(len(best), ask.anchor_id), np.full(len(best), ask.ask), ids[near[best]], scores[best]))
+            for anchor_id, own in asks.groupby("anchor_id"):
+                anchor = _matrix(own.vector.iloc[:1], width)[0]
+                near = index.candidates(anchor, own.low.min())
+                near = near[((labels[near] == own.label.iloc[0]) == same_label) & (ids[near] != anchor_id)]
+                scores = index.products(near, anchor)
+                for ask, low, high in zip(own.ask, own.low, own.high):
+                    inside = np.flatnonzero((scores >= low) & (scores <= high))
+                    best = inside[np.argsort(-scores[inside], kind="stable")[:count]]  # rows are in order of their ids
+                    found.append((np.full(len(best), anchor_id), np.full(len(best), ask), ids[near[best]], scores[best]))
         return pd.DataFrame(dict(zip(("anchor_id", "ask", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
@@ -119,9 +133,9 @@ def _search(rows: DataFrame, asks: DataFrame, buckets: int, count: int, same_lab
 
     An ask has ``anchor_id, ask, label, vector`` and the range of scores ``low`` to ``high``.
     """
-    blocks = 1 + asks.count() // BLOCK_ANCHORS
+    blocks = 1 + asks.select("anchor_id").distinct().count() // BLOCK_ANCHORS
     dealt = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = (asks.withColumn("block", F.pmod(F.xxhash64("anchor_id", "ask"), F.lit(blocks)).cast("int"))
+    asked = (asks.withColumn("block", F.pmod(F.xxhash64("anchor_id"), F.lit(blocks)).cast("int"))
              .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
     found = (dealt.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block"))
              .applyInPandas(_search_bucket(count, same_label), "anchor_id long, ask long, vec_id long, score long"))
