@@ -16,6 +16,9 @@ from closebook.session import new_workspace
 Compute = Callable[[pa.RecordBatch, Texts], Sequence[pa.Array]]
 T = TypeVar("T")
 
+BATCH_ROWS = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def shared(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast ``value``, and return the function by which tasks get it.
@@ -41,12 +44,23 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Pass texts to Python in batches of ``BATCH_ROWS``, unless the session has its own number of rows.
+
+    Spark's default of 10,000 rows suits numbers. As many long texts take hundreds of megabytes, both
+    in an executor's JVM and in its Python workers.
+    """
+    if spark.conf.get(_BATCH_SETTING) == "10000":
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def add_from_text(df: DataFrame, text: str, fields: str, compute: Compute) -> DataFrame:
     """All columns of ``df`` and those that ``compute`` derives from its ``text`` column.
 
     ``fields`` declares the new columns. ``compute`` gets some rows and their texts' bytes and
     returns an array for each new column. Memory is bounded by the longest document.
     """
+    keep_batches_small(df.sparkSession)
     schema = StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
     at, names = df.columns.index(text), schema.names
 

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ SHINGLE = 5
 SKETCH_BITS = 1024
 # Very common shingles whose cells are used last. More would only save time.
 COMMON_SHINGLES = 200_000
+COUNTED_TEXTS = 10_000
 # Frequencies are ranked from 1 up to here, rare shingles as 0; cells without a shingle come last.
 EMPTY_RANK = 63
 # A turn finds few links if the one before found so many times as many.
@@ -132,17 +134,22 @@ def _members(docs: DataFrame) -> DataFrame:
 
 
 def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that stand out in some batch of documents, in order, and their ranks by frequency.
+    """Shingles that stand out among some COUNTED_TEXTS documents, in order, and their ranks by frequency.
 
     Only the COMMON_SHINGLES most frequent are returned.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [x for _, texts in slices(batch.column(0)) for x in shingle_sets(texts)]
-            values, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times >= max(5, len(batch) // 1000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(times[often].astype(np.int64))], ["shingle", "times"])
+        sets, rows = [], 0
+        for batch in chain(batches, [None]):
+            if batch:
+                sets += [x for _, texts in slices(batch.column(0)) for x in shingle_sets(texts)]
+                rows += len(batch)
+            if sets and (rows >= COUNTED_TEXTS or batch is None):
+                values, times = np.unique(np.concatenate(sets), return_counts=True)
+                often = times >= max(5, rows // 1000)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values[often].view(np.int64)), pa.array(times[often].astype(np.int64))], ["shingle", "times"])
+                sets, rows = [], 0
 
     found = (docs.select("text").mapInArrow(count, "shingle long, times long")
              .groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,11 @@ from closebook.llm.columns import stored
 
 # Letters that are counted together, one group per level of the trie; all others form the last group.
 LETTER_GROUPS = ["e", "n", "i", "s", "r", "a", "t", "o", "l", "u", "dh", "cg", "mp", "bfv", "kwz"]
-# Words compared in one task, twice at most, and node or word pairs followed at a time.
+# Words compared in one task, twice at most.
 TASK_WORDS = 20_000
+# Different words that a task counts before it passes them on.
+COUNTED_WORDS = 300_000
+# Node or word pairs followed at a time.
 PAIRS_AT_ONCE = 1 << 20
 # Longer words are compared one by one.
 WIDTH = 32
@@ -50,11 +54,13 @@ def words_of(text: str | None) -> list[str]:
 def count_words(docs: DataFrame, text: str = "text", least_letters: int = 7) -> DataFrame:
     """``word, n``: how often each word of at least ``least_letters`` letters occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for value in batch.column(0):
+        found: Counter[str] = Counter()
+        for batch in chain(batches, [None]):
+            for value in batch.column(0) if batch else ():
                 found.update(words_of(value.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            if batch is None or len(found) > COUNTED_WORDS:
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                found.clear()
 
     return (docs.select(text).mapInArrow(count, "word string, n long").where(F.char_length("word") >= least_letters)
             .groupBy("word").agg(F.sum("n").alias("n")))
