@@ -102,6 +102,18 @@ class Words:
         first = np.flatnonzero(self.doc[:n] == self.doc[size - 1:])
         return first, mix(total[first])
 
+    def beginnings(self, texts: Texts, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """Index and hash of the first ``letters`` characters of each longer word; A-Z count as a-z."""
+        characters = np.flatnonzero(CHARACTERS[texts.data])
+        after = np.searchsorted(characters, self.start) + letters
+        longer = np.flatnonzero(after < np.searchsorted(characters, self.end))
+        total = np.zeros(len(longer), np.uint64)
+        size = characters[after[longer]] - self.start[longer]
+        for k in range(int(size.max(initial=0))):
+            more = size > k
+            total[more] = total[more] * _ODD + _FOLDED[texts.data[self.start[longer[more]] + k]]
+        return longer, mix(total + np.uint64(letters))
+
 
 def find_words(texts: Texts, word_bytes: np.ndarray = SPACED_WORDS, fold_case: bool = False) -> Words:
     """Maximal runs of ``word_bytes`` in each document; ``fold_case`` lower-cases A-Z."""

@@ -42,4 +42,4 @@ def test_labelled_documents_held_out(spark, small_dir):
     judged = fit_toxicity(docs, labels.where("doc_id % 2 = 0")).judge(docs).select("doc_id", F.col("toxic").cast("int").alias("found"))
     rates = {r.toxic: r.rejected for r in judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
              .groupBy("toxic").agg(F.avg("found").alias("rejected")).collect()}
-    assert rates[1] > 0.5 and rates[0] < 0.02
+    assert rates[1] > 0.85 and rates[0] < 0.01, rates
