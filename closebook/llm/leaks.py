@@ -86,8 +86,10 @@ class WindowIndex:
 def mark_leaks(docs: DataFrame, windows: DataFrame, text: str = "text", broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` (numbers of the words within a benchmark window) and ``items``.
 
-    ``windows`` comes from ``benchmark_windows`` and is read several times.
+    ``windows`` comes from ``benchmark_windows`` and is read several times. Columns of ``docs`` with
+    the names of the new ones are replaced.
     """
+    docs = docs.drop("n_words", "hits", "items")
     parts = max(1, math.ceil(windows.count() / broadcast_windows))
     hits, items = fresh_name(docs, "hits"), fresh_name(docs, "items")
     marked = docs.withColumns({hits: F.lit(None).cast("array<int>"), items: F.lit(None).cast("array<string>")})

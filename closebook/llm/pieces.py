@@ -240,7 +240,8 @@ def _encode_giants(docs: DataFrame, own_encoder: Callable[[], PieceEncoder], tex
 
 
 def encode_pieces(docs: DataFrame, encoder: PieceEncoder, text: str = "text", name: str = "tokens", chunk: int = CHUNK) -> DataFrame:
-    """``docs`` with the column ``name``, the piece ids of each text."""
+    """``docs`` with the column ``name``, the piece ids of each text, in place of one that it may have."""
+    docs = docs.drop(name)
     own_encoder = shared(docs.sparkSession, encoder)
 
     def encode(rows: pa.RecordBatch, _) -> list[pa.Array]:

@@ -109,7 +109,7 @@ def test_leaks(spark, make_docs, odd_texts, sample, small_dir, broadcast_windows
     texts = odd_texts + sample + [items[3][1].upper().replace(" ", " - "), f"before {items[5][1]} after"]
     table = leaks.benchmark_windows(spark.createDataFrame(items, "item_id long, text string"))
     items = [("" if name is None else name, text) for name, text in items]
-    rows = leaks.mark_leaks(make_docs(texts).drop("hits"), table, broadcast_windows=broadcast_windows).collect()
+    rows = leaks.mark_leaks(make_docs(texts), table, broadcast_windows=broadcast_windows).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.n_words, row.hits, row["items"]) == leaks_of(texts[row.doc_id], items)
@@ -120,9 +120,9 @@ def test_cut_leaks(spark, make_docs):
     passage = " ".join(f"w{i}" for i in range(12))
     bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
     docs = make_docs([f"Keep this. {passage}! And é this.", "clean", None, passage])
-    cut = leaks.cut_leaks(leaks.find_leaks(docs.drop("hits"), bench)).orderBy("doc_id").collect()
+    cut = leaks.cut_leaks(leaks.find_leaks(docs, bench)).orderBy("doc_id").collect()
     assert [r.text for r in cut] == ["Keep this. ! And é this.", "clean", None, ""]
-    none = leaks.find_leaks(docs.drop("hits"), bench.limit(0))
+    none = leaks.find_leaks(docs, bench.limit(0))
     assert none.where(F.size("hits") > 0).count() == 0
     assert leaks.find_leaks(make_docs([]), bench).count() == 0
 

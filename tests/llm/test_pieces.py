@@ -47,3 +47,10 @@ def test_repeated_rows_and_empty_table(make_docs, model):
     rows = encode_pieces(make_docs(["a b " * 50] * 2 + [None], ids=[3, 3, None]), encoder, chunk=20).collect()
     assert sorted(len(r.tokens) for r in rows) == [0, 101, 101]
     assert encode_pieces(make_docs([]), encoder).count() == 0
+
+
+def test_a_column_named_like_the_result_is_replaced(make_docs, model):
+    encoder = PieceEncoder(model)
+    docs = make_docs(["one two", None]).withColumnRenamed("hits", "tokens")
+    rows = encode_pieces(docs, encoder).orderBy("doc_id").collect()
+    assert list(rows[0].tokens) == encoder.whole.encode("one two") and rows[1].tokens == []
