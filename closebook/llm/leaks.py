@@ -1,13 +1,14 @@
 """Benchmark passages in training text.
 
 Benchmark items are cut into windows of ``WINDOW`` words; an item with fewer words is one
-window. The windows' hashes are broadcast, and every document is scanned for them once. A hit
-counts only if its words are equal to the window's. Words are letters and digits, with A-Z in
-lower case, so punctuation and spacing make no difference.
+window. The windows' hashes are broadcast, and every document is scanned for them once. What the
+scan finds is then joined with the windows themselves, and counts only if the words are equal.
+Documents without a known hash, nearly all of them, take no part in that join. Words are letters
+and digits, with A-Z in lower case, so punctuation and spacing make no difference.
 
 The broadcast is bounded: a benchmark of more than ``BROADCAST_WINDOWS`` windows is split by
 hash, and the documents are scanned once for each part. A missing text has no words, and an
-item without words is never found. Repeated rows are scanned one by one. Empty tables give no hits.
+item without words is never found. Copies of a text share their findings. Empty tables give no hits.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.columns import add_from_text, fresh_name, shared, stored
@@ -56,31 +57,18 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
     return own.mapInArrow(run, "item string, size int, hash long, spelled binary")
 
 
-class WindowIndex:
-    """Windows by size and hash, with the items that hold each."""
-
-    def __init__(self, rows: list[Row]):
-        self.items: dict[tuple[int, int], dict[bytes, set[str]]] = {}
-        for row in rows:
-            same = self.items.setdefault((row.size, row.hash), {})
-            same.setdefault(bytes(row.spelled), set()).add(row.item)
-        self.hashes = {size: np.sort(np.array([h for s, h in self.items if s == size], np.int64))
-                       for size in {row.size for row in rows}}
-
-    def find(self, texts: Texts, words: Words) -> Iterator[tuple[int, int, set[str]]]:
-        """First word, number of words and items of each window that occurs."""
-        for size, known in self.hashes.items():
-            low = np.zeros(1 << 16, bool)  # most words are settled by 16 bits
-            low[known & 0xFFFF] = True
-            first, hashes = words.windows(size)
-            maybe = np.flatnonzero(low[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
-            hashes = hashes[maybe].view(np.int64)
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for k in np.flatnonzero(known[at] == hashes):
-                start = int(first[maybe[k]])
-                items = self.items[size, int(hashes[k])].get(_spelled(texts, words, start, size))
-                if items:
-                    yield start, size, items
+def _find(known: dict[int, np.ndarray], texts: Texts, words: Words) -> Iterator[tuple[int, int, int, bytes]]:
+    """First word, number of words, hash and spelling of each run of words whose hash is known."""
+    for size, hashes in known.items():
+        low = np.zeros(1 << 16, bool)  # most words are settled by 16 bits
+        low[hashes & 0xFFFF] = True
+        first, own = words.windows(size)
+        maybe = np.flatnonzero(low[(own & np.uint64(0xFFFF)).astype(np.int64)])
+        own = own[maybe].view(np.int64)
+        at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+        for k in np.flatnonzero(hashes[at] == own):
+            start = int(first[maybe[k]])
+            yield start, size, int(own[k]), _spelled(texts, words, start, size)
 
 
 def mark_leaks(docs: DataFrame, windows: DataFrame, text: str = "text", broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
@@ -90,35 +78,53 @@ def mark_leaks(docs: DataFrame, windows: DataFrame, text: str = "text", broadcas
     the names of the new ones are replaced.
     """
     docs = docs.drop("n_words", "hits", "items")
-    parts = max(1, math.ceil(windows.count() / broadcast_windows))
-    hits, items = fresh_name(docs, "hits"), fresh_name(docs, "items")
-    marked = docs.withColumns({hits: F.lit(None).cast("array<int>"), items: F.lit(None).cast("array<string>")})
+    columns, spots = docs.columns, []
+    hashes = stored(windows.select("size", "hash").distinct(), "window-hashes")
+    parts = max(1, math.ceil(hashes.count() / broadcast_windows))
     for part in range(parts):
-        rows = windows.where(F.pmod("hash", F.lit(parts)) == part).collect()
-        marked = _scan(marked, text, hits, items, shared(docs.sparkSession, WindowIndex(rows)))
-        if part < parts - 1:
-            marked = marked.drop("n_words")
-    return marked.withColumnsRenamed({hits: "hits", items: "items"})
-
-
-def _scan(docs: DataFrame, text: str, hits: str, items: str, index) -> DataFrame:
-    """Add the hits of one part of the windows to those found so far."""
-    def scan(rows: pa.RecordBatch, texts: Texts) -> list[pa.Array]:
+        rows = hashes.where(F.pmod("hash", F.lit(parts)) == part).toPandas()
+        known = {int(size): np.sort(own.to_numpy(np.int64)) for size, own in rows.groupby("size")["hash"]}
+        spots.append(fresh_name(docs, "spots"))
+        # Once a part's scan is written, its broadcast is no longer needed.
+        docs = stored(_scan(docs.drop("n_words"), text, spots[-1], shared(docs.sparkSession, known)), "leak-spots")
+
+    found, key = fresh_name(docs, "found"), fresh_name(docs, "digest")
+    docs = docs.withColumn(found, F.concat(*spots)).drop(*spots)
+    clean = docs.where(F.size(found) == 0).select(
+        *columns, "n_words", F.expr("CAST(array() AS array<int>) AS hits"), F.expr("CAST(array() AS array<string>) AS items"))
+    suspect = docs.where(F.size(found) > 0).withColumn(key, F.sha2(F.col(text).cast("binary"), 256))
+    leaks = stored(_verified(suspect.select(F.col(key).alias("digest"), F.col(found).alias("spots")), windows), "leaks")
+    judged = suspect.join(leaks.withColumnRenamed("digest", key), key, "left")
+    return clean.unionByName(judged.select(*columns, "n_words", *(F.coalesce(c, F.array()).alias(c) for c in ("hits", "items"))))
+
+
+def _scan(docs: DataFrame, text: str, spots: str, known) -> DataFrame:
+    """Add ``n_words``, and for each different run of words with a known hash where it begins."""
+    def scan(_, texts: Texts) -> list[pa.Array]:
         words = find_words(texts, ALNUM_WORDS, fold_case=True)
         counts = np.bincount(words.doc, minlength=len(texts))
         begins = np.concatenate(([0], np.cumsum(counts)))
-        hit = [set(x or ()) for x in rows.column(hits).to_pylist()]
-        found = [set(x or ()) for x in rows.column(items).to_pylist()]
-        for first, size, names in index().find(texts, words):
+        runs: list[dict[tuple[int, int, bytes], list[int]]] = [{} for _ in counts]
+        for first, *run in _find(known(), texts, words):
             doc = words.doc[first]
-            hit[doc].update(range(first - begins[doc], first - begins[doc] + size))
-            found[doc] |= names
-        return [pa.array(counts, pa.int64()), pa.array(map(sorted, hit), pa.list_(pa.int32())),
-                pa.array(map(sorted, found), pa.list_(pa.string()))]
+            runs[doc].setdefault(tuple(run), []).append(int(first - begins[doc]))
+        found = [[{"size": size, "hash": value, "spelled": spelled, "firsts": firsts}
+                  for (size, value, spelled), firsts in own.items()] for own in runs]
+        return [pa.array(counts, pa.int64()), pa.array(found, pa.list_(pa.struct(
+            {"size": pa.int32(), "hash": pa.int64(), "spelled": pa.binary(), "firsts": pa.list_(pa.int32())})))]
+
+    return add_from_text(
+        docs, text, f"n_words long, {spots} array<struct<size: int, hash: long, spelled: binary, firsts: array<int>>>", scan)
+
 
-    new = [fresh_name(docs, x) for x in ("new_hits", "new_items")]
-    scanned = add_from_text(docs, text, f"n_words long, {new[0]} array<int>, {new[1]} array<string>", scan)
-    return scanned.drop(hits, items).withColumnsRenamed({new[0]: hits, new[1]: items})
+def _verified(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """``digest, hits, items`` of the texts in which a window occurs word for word."""
+    known = windows.groupBy("size", "hash", "spelled").agg(F.collect_set("item").alias("items"))
+    runs = suspects.groupBy("digest").agg(F.any_value("spots").alias("spots")).selectExpr("digest", "inline(spots)")
+    hits = F.expr("flatten(transform(firsts, i -> sequence(i, i + size - 1)))")
+    return (runs.join(known, ["size", "hash", "spelled"]).groupBy("digest")
+            .agg(*(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(name)
+                   for c, name in ((hits, "hits"), (F.col("items"), "items")))))
 
 
 def cut_leaks(marked: DataFrame, text: str = "text") -> DataFrame:
@@ -151,7 +157,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with their own columns."""
-    others = [c for c in docs.columns if c != text]
-    packed = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
-    clean = find_leaks(packed, benchmark).where(F.size("hits") == 0)
-    return clean.select(*(F.col("text").alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+    plain = [f"c{i}" for i in range(len(docs.columns))]  # no name of theirs can clash with a new one
+    clean = find_leaks(docs.toDF(*plain), benchmark, plain[docs.columns.index(text)]).where(F.size("hits") == 0)
+    return clean.select(plain).toDF(*docs.columns)

@@ -127,6 +127,18 @@ def test_cut_leaks(spark, make_docs):
     assert leaks.find_leaks(make_docs([]), bench).count() == 0
 
 
+def test_leaks_with_other_columns_and_copies(spark):
+    names = ["digest", "found", "spots", "size", "hash", "text", "items", "c0"]
+    docs = spark.createDataFrame([(None, 1, 2, 3, 4, text, 5, 6) for text in ("x a b c", "x a b c", "a b", None)],
+                                 ", ".join(f"{n} {'string' if n in ('digest', 'text') else 'long'}" for n in names))
+    bench = spark.createDataFrame([(1, "A b, c"), (2, "a b c"), (3, "c a")], "item_id long, text string")
+    rows = leaks.find_leaks(docs, bench).collect()
+    assert sorted((r.text or "", r.hits, r["items"], r.size) for r in rows) == [
+        ("", [], [], 3), ("a b", [], [], 3), ("x a b c", [1, 2, 3], ["1", "2"], 3), ("x a b c", [1, 2, 3], ["1", "2"], 3)]
+    kept = leaks.drop_leaked(docs, bench)
+    assert kept.columns == names and {tuple(r) for r in kept.collect()} == {(None, 1, 2, 3, 4, t, 5, 6) for t in ("a b", None)}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
