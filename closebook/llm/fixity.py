@@ -5,13 +5,17 @@ the archive, which hash the digests and offsets of the records that begin there;
 each node hashes up to ``FAN_OUT`` children in order. The audit compares roots and descends only
 below nodes that differ, down to the records.
 
+``audit`` takes tables of records, ``audit_files`` folders of WARC files. There a record ends where the
+next begins, so a text that quotes a record's beginning is split, alike in all replicas. Bytes lost
+or added move all later records of that file, which then count as missing and extra.
+
 A record without content has the digest of an empty one. Records that share an archive and
 offset are one place with several contents. A replica without records lacks them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.columns import stored
@@ -19,6 +23,8 @@ from closebook.llm.columns import stored
 RANGE_BYTES = 64 << 10
 FAN_OUT = 16
 PAGES_PER_ARCHIVE = 1000
+# What stands between two records, with the beginning of the next.
+BETWEEN_RECORDS = "\r\n\r\nWARC/"
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
@@ -37,6 +43,22 @@ def warc_records(pages: DataFrame) -> DataFrame:
     return records.select("archive", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).alias("offset"), "page_id", "record")
 
 
+def file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """``archive, offset, digest`` of each record in the ``.warc`` and ``.warc.gz`` files of a folder.
+
+    Offsets count unpacked bytes. Large plain files are read by several tasks. Only digests and
+    lengths are shuffled, never contents.
+    """
+    read = spark.read.text(folder, lineSep=BETWEEN_RECORDS).select(
+        F.regexp_replace("_metadata.file_name", r"\.gz$", "").alias("archive"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.octet_length("value").alias("size"),
+        F.sha2(F.col("value").cast("binary"), 256).alias("digest"))
+    before = Window.partitionBy("archive").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
+    # The separator's last five bytes already belong to the next record.
+    offset = F.coalesce(F.sum(F.col("size") + len(BETWEEN_RECORDS)).over(before) - len("WARC/"), F.lit(0))
+    return read.where(F.col("archive").endswith(".warc")).select("archive", offset.alias("offset"), "digest")
+
+
 def record_digests(records: DataFrame) -> DataFrame:
     """``archive, offset, digest`` of each place in the archives."""
     digest = F.sha2(F.coalesce(F.col("record"), F.lit("").cast("binary")), 256)
@@ -66,7 +88,16 @@ def _differing(ours: DataFrame, theirs: DataFrame, place: str) -> DataFrame:
 
 def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
     """``archive, offset, state`` of each record that a replica has changed, lacks (missing) or adds (extra)."""
-    sides = [stored(record_digests(side), "record-digests") for side in (records, replica)]
+    return _audit(record_digests(records), record_digests(replica))
+
+
+def audit_files(spark: SparkSession, folder: str, replica: str) -> DataFrame:
+    """``audit`` for the WARC files of two folders, which are matched by name."""
+    return _audit(file_digests(spark, folder), file_digests(spark, replica))
+
+
+def _audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    sides = [stored(side, "record-digests") for side in (ours, theirs)]
     # Both trees need one height, which the longest archive sets.
     end = max(side.agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0] for side in sides)
     height, ranges = 0, end // RANGE_BYTES + 1

@@ -13,7 +13,10 @@ shingles occur close together.
 4. The shingles themselves then decide whether the window holds the notice.
 5. A document's shingles of such a template are split into places: a new one begins where the
    template starts over, or after a gap as long as a window. Where templates claim the same
-   words, as the headers of the GNU licenses do, the most complete one holds.
+   words, as the headers of the GNU licenses do, the one that accounts for most of them holds.
+
+The join of step 1 loses nothing that the bands could retrieve: a MinHash value of a template can
+only agree with that of a window through a shingle that both have.
 
 A missing or short text holds no notice. Repeated rows share their findings. Templates of fewer
 than five words are ignored. Empty tables give an empty result. All steps are Spark expressions.
@@ -28,8 +31,18 @@ from closebook.llm.columns import stored
 
 BANDS = 48
 CONTAINED = 0.75
-
-#: Customary wording of short notices, by SPDX identifier.
+# Words of a document within which places are compared.
+BLOCK = 256
+
+# How both BSD licenses begin, and the two conditions that they share.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met")
+_BSD_CONDITIONS = (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.")
+
+#: Customary wording of short notices, by SPDX expression.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -37,8 +50,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
@@ -47,6 +59,10 @@ _GNU = ("This {0} is free software{1} you can redistribute it and/or modify it u
 
 #: License texts, file headers and further short forms, by SPDX identifier.
 TEXTS = [
+    ("BSD-2-Clause", _BSD + _BSD_CONDITIONS),
+    ("BSD-3-Clause", _BSD + _BSD_CONDITIONS +
+     " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -140,13 +156,17 @@ def _places(matched: DataFrame, retrieved: DataFrame, known: DataFrame) -> DataF
     places = (hits.withColumn("begins", F.coalesce(starts_over, F.lit(False)) | F.coalesce(far, F.lit(False)))
               .withColumn("place", F.sum(F.col("begins").cast("int")).over(order))
               .groupBy("document", "license", "template", "size", "place")
-              .agg((F.count_distinct("shingle") / F.col("size")).alias("contained"), F.min("position").alias("first_word"),
+              .agg(F.count_distinct("shingle").alias("found"), F.min("position").alias("first_word"),
                    F.collect_set("position").alias("words"))
-              .where(F.col("contained") >= CONTAINED))
+              .withColumn("contained", F.col("found") / F.col("size")).where(F.col("contained") >= CONTAINED))
     places = stored(places, "license-places")
-    a, b = places.alias("a"), places.alias("b")
-    better = F.expr("""a.document = b.document AND a.template <> b.template
+    # Places that overlap have words in the same block.
+    blocks = places.withColumn("block", F.explode(F.array_distinct(F.transform("words", lambda w: F.floor(w / BLOCK)))))
+    a, b = blocks.alias("a"), blocks.alias("b")
+    better = F.expr("""a.document = b.document AND a.block = b.block AND a.template <> b.template
         AND 2 * size(array_intersect(a.words, b.words)) > size(a.words)
-        AND (b.contained > a.contained OR b.contained = a.contained AND a.license = b.license
-             AND (b.size > a.size OR b.size = a.size AND b.template < a.template))""")
-    return a.join(b, better, "left_anti").select(F.col("document.id").alias("doc_id"), "license", "contained", "first_word")
+        AND (b.found > a.found OR b.found = a.found
+             AND (b.size < a.size OR b.size = a.size AND a.license = b.license AND b.template < a.template))""")
+    worse = a.join(b, better).select("a.document", "a.template", "a.place").distinct()
+    return (places.join(worse, ["document", "template", "place"], "left_anti")
+            .select(F.col("document.id").alias("doc_id"), "license", "contained", "first_word"))

@@ -45,6 +45,15 @@ def test_every_place_of_every_text(spark, make_docs):
     assert sorted((r.doc_id, r.license, r.first_word) for r in rows) == want
 
 
+def test_bsd_licenses_are_told_apart(spark, make_docs):
+    two, three = (dict(TEXTS)[f"BSD-{n}-Clause"] for n in (2, 3))
+    disclaimer = " This software is provided by the copyright holders and contributors as is and any express warranties are disclaimed."
+    texts = [two + disclaimer, three + disclaimer, three.replace("the copyright holder nor", "Example Company nor") + disclaimer,
+             two.split(":")[0] + disclaimer]
+    found = [(r.doc_id, r.license) for r in find_notices(make_docs(texts), notices(spark)).collect()]
+    assert sorted(found) == [(0, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "BSD-3-Clause"), (3, "BSD-2-Clause OR BSD-3-Clause")]
+
+
 def test_real_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = {(r.doc_id, r.license) for r in find_notices(docs, notices(spark)).collect()}
