@@ -54,3 +54,17 @@ def test_a_column_named_like_the_result_is_replaced(make_docs, model):
     docs = make_docs(["one two", None]).withColumnRenamed("hits", "tokens")
     rows = encode_pieces(docs, encoder).orderBy("doc_id").collect()
     assert list(rows[0].tokens) == encoder.whole.encode("one two") and rows[1].tokens == []
+
+
+def test_words_are_remembered_without_the_signs_around_them(model):
+    encoder = PieceEncoder(model)
+    for text in ("one one, one. one? one\none", "one!", "one;;"):
+        assert encoder.encode(encoder.marked(text)).tolist() == encoder.whole.encode(text)
+    assert sum("one" in word for word in encoder._words) == 2  # with and without a space before it
+
+
+def test_signs_and_letters_of_any_script_next_to_each_other(model):
+    encoder, rng = PieceEncoder(model), random.Random(5)
+    for _ in range(5000):
+        text = "".join(rng.choices("ab zé.,”“0 1\n#ł=日\u0301ñ×▁ -'", k=rng.randint(1, 14)))
+        assert encoder.encode(encoder.marked(text)).tolist() == encoder.whole.encode(text)
