@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from closebook.llm import near_duplicates
 from closebook.llm.components import components
 from closebook.llm.near_duplicates import near_duplicate_groups
 
@@ -94,3 +95,12 @@ def test_components(spark, links):
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     nodes = {x for link in links for x in link if link[0] != link[1]}
     assert found == {n: 20 if n in (20, 21) and len(links) == 10 else min(nodes) for n in nodes}
+
+
+def test_classes_that_share_many_keys_meet_once(spark):
+    shared = [*range(0, 40), *range(60, 100)]
+    rows = [(key, name) for name, keys in ((1, range(100)), (2, shared), (3, [99])) for key in keys]
+    keys = near_duplicates._with_earlier_keys(spark.createDataFrame(rows, "key long, class long"))
+    left, right = keys.toDF("key", "a", "earlier_a"), keys.toDF("key", "b", "earlier_b")
+    met = left.join(right, "key").where("a < b AND NOT arrays_overlap(earlier_a, earlier_b)").select("a", "b", "key").collect()
+    assert sorted(map(tuple, met)) == [(1, 2, 0), (1, 2, 60), (1, 3, 99), (2, 3, 99)]
