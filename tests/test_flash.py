@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from closebook.operators import flash
 from closebook.plans import flash_jobs
 from closebook.schemas import FLASH_COLUMNS
 from tests import flash_bruteforce as bf
@@ -51,6 +52,14 @@ def test_header_binding_last_duplicate_wins(spark, small_dir):
             assert got["position"] == last
 
 
+def test_headers_are_looked_up_once_per_file(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/sheet_rows.parquet")
+    bound = flash.bound_rows(rows, flash.file_catalog(rows))
+    plan = bound._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[:plan.index("Join")]
+    assert "places" in above_join and "positions" not in above_join
+
+
 def test_cell_rules_hand_cases(spark):
     from closebook.functions import cells as C
     rows = [
