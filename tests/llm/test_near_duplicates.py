@@ -104,3 +104,15 @@ def test_classes_that_share_many_keys_meet_once(spark):
     left, right = keys.toDF("key", "a", "earlier_a"), keys.toDF("key", "b", "earlier_b")
     met = left.join(right, "key").where("a < b AND NOT arrays_overlap(earlier_a, earlier_b)").select("a", "b", "key").collect()
     assert sorted(map(tuple, met)) == [(1, 2, 0), (1, 2, 60), (1, 3, 99), (2, 3, 99)]
+
+
+def test_few_links_are_joined_in_one_task(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = components(spark.createDataFrame([(9, i) for i in range(9)] + [(20, 21), (21, 22)], "a long, b long"))
+        assert {r.node: r.root for r in found.collect()} == {**dict.fromkeys(range(10), 0), 20: 20, 21: 20, 22: 20}
+        assert len(found.inputFiles()) == 1
+    finally:
+        spark.conf.set(setting, before)
