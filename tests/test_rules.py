@@ -97,3 +97,13 @@ def test_sm_headcount_matches_bruteforce(spark, small_dir):
     assert want
     got = sorted(tuple(r) for r in metrics_jobs.sm_headcount(spark, small_dir).collect())
     assert got == sorted(want)
+
+
+def test_outer_whitespace_goes_as_in_python_without_a_regular_expression(spark):
+    from closebook.functions import cells as C
+    odd = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
+    texts = ["", odd, f"{odd}a{odd}b{odd}", "a\u200b ", " 'x\\' ", "\u00e9\n", *(f"{c}a{c}{c}b{c}" for c in odd)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    trimmed = rows.select("t", F.expr(C.strip_sql("t")).alias("sql"), C.strip_unicode(F.col("t")).alias("column"))
+    assert [(r.sql, r.column) for r in trimmed.collect()] == [(t.strip(), t.strip()) for t in texts]
+    assert "regexp" not in trimmed._jdf.queryExecution().analyzed().toString()

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import zipfile
+from collections.abc import Iterable
 from xml.sax.saxutils import escape
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -58,7 +59,14 @@ def write_workbook(path: str, sheets: dict[str, list[tuple[int, list]]]) -> None
                 xml_rows.append(f'<row r="{row_no + 1}">{"".join(xml_cells)}</row>')
         parts[f"xl/worksheets/sheet{n}.xml"] = (
             f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
-    names = list(sheets)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        write_frame(zf, list(sheets), strings)
+        for name, body in parts.items():
+            zf.writestr(name, body)
+
+
+def write_frame(zf: zipfile.ZipFile, names: list[str], strings: Iterable[str]) -> None:
+    """Everything but the sheets, which are ``xl/worksheets/sheet1.xml`` and so on in the order of ``names``."""
     workbook = (f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>'
                 + "".join(f'<sheet name="{escape(s)}" sheetId="{i}" r:id="rId{i}"/>' for i, s in enumerate(names, 1))
                 + "</sheets></workbook>")
@@ -69,10 +77,7 @@ def write_workbook(path: str, sheets: dict[str, list[tuple[int, list]]]) -> None
               "</styleSheet>")
     shared = (f'<sst xmlns="{_MAIN}">'
               + "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings) + "</sst>")
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", rels)
-        zf.writestr("xl/styles.xml", styles)
-        zf.writestr("xl/sharedStrings.xml", shared)
-        for name, body in parts.items():
-            zf.writestr(name, body)
+    zf.writestr("xl/workbook.xml", workbook)
+    zf.writestr("xl/_rels/workbook.xml.rels", rels)
+    zf.writestr("xl/styles.xml", styles)
+    zf.writestr("xl/sharedStrings.xml", shared)
