@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from closebook.llm import near_duplicates
@@ -116,3 +117,14 @@ def test_few_links_are_joined_in_one_task(spark):
         assert len(found.inputFiles()) == 1
     finally:
         spark.conf.set(setting, before)
+
+
+def test_texts_that_resemble_each_other_a_little_make_no_pairs(spark):
+    """Each bucket holds a linked pair in different components and many texts that only share a passage with it."""
+    shared = np.arange(1, 101, dtype=np.uint64)
+    sets = [near_duplicates.mix(np.concatenate((shared[:100 - n], 1000 * (i + 1) + np.arange(n, dtype=np.uint64))))
+            for i, n in enumerate([2, 2] + [60] * 60)]
+    classes = spark.createDataFrame([(i, i, len(x), near_duplicates.parity_sketch(x).tolist()) for i, x in enumerate(sets)],
+                                    "class long, doc long, n long, sketch array<long>")
+    buckets = classes.selectExpr("explode(sequence(1L, 300L)) AS key", "class", "class AS root")
+    assert [tuple(r) for r in near_duplicates._drawn_pairs(buckets, classes, 1).collect()] == [(0, 1, 0, 1)]
