@@ -128,3 +128,12 @@ def test_texts_that_resemble_each_other_a_little_make_no_pairs(spark):
                                     "class long, doc long, n long, sketch array<long>")
     buckets = classes.selectExpr("explode(sequence(1L, 300L)) AS key", "class", "class AS root")
     assert [tuple(r) for r in near_duplicates._drawn_pairs(buckets, classes, 1).collect()] == [(0, 1, 0, 1)]
+
+
+def test_texts_that_share_many_shingles_meet_in_one_bucket(make_docs):
+    """Three texts are alike in most shingles; each of the other two is held once, however many cells they share."""
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[:n]) for n in (300, 290, 280)] + [" ".join(f"x{i}" for i in range(300))]
+    rows = near_duplicates._buckets(make_docs(texts)).collect()
+    assert len(rows) <= 3 and len({r["class"] for r in rows} | {r.key for r in rows}) == 3
+    assert any(r.more for r in rows)
