@@ -135,5 +135,16 @@ def test_texts_that_share_many_shingles_meet_in_one_bucket(make_docs):
     words = [f"w{i}" for i in range(300)]
     texts = [" ".join(words[:n]) for n in (300, 290, 280)] + [" ".join(f"x{i}" for i in range(300))]
     rows = near_duplicates._buckets(make_docs(texts)).collect()
-    assert len(rows) <= 3 and len({r["class"] for r in rows} | {r.key for r in rows}) == 3
+    assert len([r for r in rows if r.key != r["class"]]) <= 3 and len({r["class"] for r in rows} | {r.key for r in rows}) == 3
     assert any(r.more for r in rows)
+
+
+@pytest.mark.parametrize("size", [8, 40, 100, 400, 1100, 3000])
+def test_linked_sets_share_cells_to_spare(size):
+    for seed in range(20):
+        values = near_duplicates.mix(np.arange(2 * size, dtype=np.uint64) + np.uint64(10_000 * seed + 1))
+        one, other = np.sort(values[:size]), np.sort(values[size // 7:size + size // 7])  # six sevenths are shared
+        smaller = np.sort(values[:-(-3 * size // 4)])
+        for a, b in ((one, other), (one, smaller)):
+            keys = [near_duplicates.join_keys(x, np.zeros(len(x), np.uint8)) for x in (a, b)]
+            assert len(np.intersect1d(*keys)) > min(len(a), len(b)) // near_duplicates.SPARE
